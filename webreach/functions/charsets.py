@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from webreach.functions.bytes import utf8_text
 from webreach.functions.hosts import ascii_lower
@@ -28,7 +29,7 @@ KNOWN_CHARSETS = {
     "utf-16le": "utf-16-le",
 }
 
-DECODED_SCHEMA = "text string, clean boolean"
+DECODED_SCHEMA = T.StructType([T.StructField("text", T.StringType()), T.StructField("clean", T.BooleanType())])
 
 
 def charset_key(charset: Column) -> Column:
@@ -40,26 +41,32 @@ def is_known_charset(charset: Column) -> Column:
     return charset_key(charset).isin(list(KNOWN_CHARSETS))
 
 
-def _decode_one(payload, charset):
-    if payload is None:
-        return None, True
-    codec = KNOWN_CHARSETS[charset]
-    raw = bytes(payload)
-    try:
-        return raw.decode(codec), True
-    except UnicodeDecodeError:
-        return raw.decode(codec, errors="replace"), False
+def _legacy_decoder():
+    """The pandas UDF, built so that it is shipped to workers by value."""
+    codecs = dict(KNOWN_CHARSETS)
 
+    def decode_batch(payloads: pd.Series, charsets: pd.Series) -> pd.DataFrame:
+        texts, clean = [], []
+        for payload, charset in zip(payloads, charsets):
+            if payload is None:
+                texts.append(None)
+                clean.append(True)
+                continue
+            raw = bytes(payload)
+            try:
+                texts.append(raw.decode(codecs[charset]))
+                clean.append(True)
+            except UnicodeDecodeError:
+                texts.append(raw.decode(codecs[charset], errors="replace"))
+                clean.append(False)
+        return pd.DataFrame({"text": texts, "clean": clean})
 
-@F.pandas_udf(DECODED_SCHEMA)
-def _decode_batch(payloads: pd.Series, charsets: pd.Series) -> pd.DataFrame:
-    pairs = [_decode_one(p, c) for p, c in zip(payloads, charsets)]
-    return pd.DataFrame(pairs, columns=["text", "clean"])
+    return F.pandas_udf(decode_batch, DECODED_SCHEMA)
 
 
 def decode_legacy(payload: Column, charset: Column) -> Column:
     """struct(text, clean) for a payload in a known, non-UTF-8 charset."""
-    return _decode_batch(payload, charset_key(charset))
+    return _legacy_decoder()(payload, charset_key(charset))
 
 
 def decode_utf8(payload: Column) -> Column:

@@ -75,11 +75,11 @@ def epoch_millis(value: dt.datetime) -> int:
 
 def millis_to_ntz(ms: Column) -> Column:
     """Epoch milliseconds to TIMESTAMP_NTZ without consulting the session zone."""
-    return F.timestampadd("MILLISECOND", ms, ntz_literal(EPOCH))
+    return F.timestamp_add("MILLISECOND", ms, ntz_literal(EPOCH))
 
 
 def millis_between(start: Column, end: Column) -> Column:
-    return F.timestampdiff("MILLISECOND", start, end)
+    return F.timestamp_diff("MILLISECOND", start, end)
 
 
 def utc_day(ts: Column) -> Column:
@@ -89,9 +89,9 @@ def utc_day(ts: Column) -> Column:
 
 def day_end(ts: Column) -> Column:
     """The UTC midnight that ends the calendar day of ts, as TIMESTAMP_NTZ."""
-    return F.timestampadd("DAY", F.lit(1), F.to_date(ts).cast("timestamp_ntz"))
+    return F.timestamp_add("DAY", F.lit(1), F.to_date(ts).cast("timestamp_ntz"))
 
 
 def hour_start(ts: Column) -> Column:
     """ts truncated to its UTC hour, as TIMESTAMP_NTZ."""
-    return F.timestampadd("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
