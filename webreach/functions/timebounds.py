@@ -78,8 +78,21 @@ def millis_to_ntz(ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", ms, ntz_literal(EPOCH))
 
 
+def ntz_epoch_millis(ts: Column) -> Column:
+    """Epoch milliseconds of a TIMESTAMP_NTZ, from its date and clock fields.
+
+    ``timestamp_diff`` reads TIMESTAMP_NTZ values in the session time zone
+    (an hour off across a daylight-saving change); the date and field
+    extractions used here never consult it.
+    """
+    day_ms = F.unix_date(F.to_date(ts)).cast("bigint") * 86_400_000
+    clock_ms = F.hour(ts) * 3_600_000 + F.minute(ts) * 60_000
+    return day_ms + clock_ms + (F.extract(F.lit("SECOND"), ts) * 1000).cast("bigint")
+
+
 def millis_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MILLISECOND", start, end)
+    """Milliseconds from ``start`` to ``end`` (both TIMESTAMP_NTZ)."""
+    return ntz_epoch_millis(end) - ntz_epoch_millis(start)
 
 
 def utc_day(ts: Column) -> Column:
@@ -87,9 +100,22 @@ def utc_day(ts: Column) -> Column:
     return F.to_date(ts)
 
 
+def day_start(day: Column) -> Column:
+    """A DATE as the TIMESTAMP_NTZ of its midnight."""
+    return day.cast("timestamp_ntz")
+
+
 def day_end(ts: Column) -> Column:
-    """The UTC midnight that ends the calendar day of ts, as TIMESTAMP_NTZ."""
-    return F.timestamp_add("DAY", F.lit(1), F.to_date(ts).cast("timestamp_ntz"))
+    """The UTC midnight that ends the calendar day of ts, as TIMESTAMP_NTZ.
+
+    Day steps use date arithmetic, which never consults the session zone.
+    """
+    return day_start(F.date_add(F.to_date(ts), 1))
+
+
+def add_seconds(ts: Column, seconds: int | Column) -> Column:
+    amount = seconds if isinstance(seconds, Column) else F.lit(int(seconds))
+    return F.timestamp_add("SECOND", amount, ts)
 
 
 def hour_start(ts: Column) -> Column:

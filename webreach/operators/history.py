@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webreach.functions.timebounds import DAY, EPOCH, in_window, millis_between, ntz_literal, require_midnight
+from webreach.functions.timebounds import DAY, day_start, in_window, ntz_literal, require_midnight
 from webreach.operators import counting, ranking
 
 DAILY_SET_COLUMNS = ["day", "nation", "host", "uid"]
@@ -84,10 +84,9 @@ def backfill_rankings(
     visits = counting.to_visits(actions.where(in_window(F.col("ts"), lo, hi)))
     daily = visits.select(F.to_date("ts").alias("day"), "nation", "host", "uid").distinct()
     first, last = ntz_literal(as_ofs[0]), ntz_literal(as_ofs[-1])
-    day_start = F.col("day").cast("timestamp_ntz")
     reports = F.sequence(
-        F.greatest(F.timestamp_add("DAY", F.lit(1), day_start), first),
-        F.least(F.timestamp_add("DAY", F.lit(days), day_start), last),
+        F.greatest(day_start(F.date_add("day", 1)), first),
+        F.least(day_start(F.date_add("day", days)), last),
         F.expr("INTERVAL 1 DAY"),
     )
     tagged = daily.select(F.explode(reports).alias("as_of"), "nation", "host", "uid")
@@ -107,14 +106,12 @@ def rank_streaks(rankings: DataFrame) -> DataFrame:
     """
     series = rankings.select("nation", "host", "as_of").distinct()
     w = Window.partitionBy("nation", "host").orderBy("as_of")
-    islands = series.withColumn(
-        "_island", F.timestamp_add("DAY", -F.row_number().over(w), F.col("as_of"))
-    )
+    islands = series.withColumn("_island", F.date_sub(F.to_date("as_of"), F.row_number().over(w)))
     runs = islands.groupBy("nation", "host", "_island").agg(
         F.count(F.lit(1)).alias("_len"), F.min("as_of").alias("_start")
     )
     best = runs.groupBy("nation", "host").agg(
-        F.max_by(F.struct("_len", "_start"), F.struct(F.col("_len"), -millis_between(ntz_literal(EPOCH), F.col("_start")))).alias("_best"),
+        F.max_by(F.struct("_len", "_start"), F.struct(F.col("_len"), F.date_diff(F.lit("2999-12-31").cast("date"), F.to_date("_start")))).alias("_best"),
         F.sum("_len").alias("_listed"),
     )
     return best.select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webreach.functions.hosts import ascii_lower, ascii_upper, url_host, without_commas
-from webreach.functions.timebounds import day_end, millis_between
+from webreach.functions.timebounds import add_seconds, day_end, millis_between
 from webreach.sources.actions import ACTION_COLUMNS
 
 EVENT_COLUMNS = ["ts", "uid", "nation", "url"]
@@ -57,7 +57,7 @@ def late_actions(actions: DataFrame, grace_seconds: int = 0) -> DataFrame:
     ``logged_at >= run_at + grace``.
     """
     run_at = day_end(F.col("ts"))
-    deadline = F.timestamp_add("SECOND", F.lit(int(grace_seconds)), run_at)
+    deadline = add_seconds(run_at, grace_seconds)
     return (
         actions.where(F.col("logged_at") >= deadline)
         .withColumn("run_at", run_at)

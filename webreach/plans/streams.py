@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webreach.functions.hosts import url_host
-from webreach.functions.timebounds import day_end
+from webreach.functions.timebounds import add_seconds, day_end
 from webreach.operators.ranking import filter_threshold, top_n_within
 from webreach.session import job_dir
 from webreach.sources.actions import ACTION_COLUMNS
@@ -65,7 +65,7 @@ def stream_late_rows(
     """
     root = _root(spark, "stream_late_rows", root)
     rows = stream_table(spark, tables, "user_actions", max_files_per_trigger)
-    closes = F.timestamp_add("DAY", F.lit(int(lateness_days)), day_end(F.col("ts")))
+    closes = add_seconds(day_end(F.col("ts")), int(lateness_days) * 86_400)
     late = rows.where(F.col("logged_at") >= closes).select(*ACTION_COLUMNS, F.to_date("ts").alias("day"))
     run_available(
         late.writeStream.format("parquet")

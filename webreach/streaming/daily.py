@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webreach.functions.hosts import url_host, without_commas
-from webreach.functions.timebounds import hour_start, ntz_literal
+from webreach.functions.timebounds import add_seconds, day_start, hour_start, ntz_literal
 from webreach.operators import ranking
 from webreach.operators.approx import LG_K, estimate
 from webreach.sources.actions import ACTION_COLUMNS
@@ -57,8 +57,11 @@ HOURLY = Bucketing("hour", "HOUR")
 
 
 def _close(bucketing: Bucketing, label: Column, lateness_seconds: int) -> Column:
-    end = F.timestamp_add(bucketing.unit, F.lit(1), bucketing.start(label))
-    return F.timestamp_add("SECOND", F.lit(int(lateness_seconds)), end)
+    if bucketing.unit == "DAY":
+        end = day_start(F.date_add(label, 1))
+    else:
+        end = F.timestamp_add("HOUR", F.lit(1), label)
+    return add_seconds(end, lateness_seconds)
 
 
 def host_visits(rows: DataFrame) -> DataFrame:
