@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 HOST_PATTERN = r"^(?i:https?)://(?:[^/?#@]*@)?(\[[0-9A-Fa-f:.]+\]|[^/?#:@\[\]]*)(?::[0-9]*)?(?:[/?#]|$)"
 
 # Trailing control characters and spaces (U+0000 to U+0020) are ignored.
-TRAILING_BLANKS = r"[\x00-\x20]+$"
+TRAILING_BLANKS = "".join(chr(c) for c in range(0x21))
 
 # Java regex flag: only "\n" ends a line, so "$" means the end of the text once
 # trailing blanks are gone (as in the pattern's plain reading).
 _UNIX_LINES = "(?d)"
-_MARK = "\u0001"
 
 
 def with_default_scheme(url: Column) -> Column:
@@ -32,16 +31,24 @@ def with_default_scheme(url: Column) -> Column:
     return F.when(url.startswith("http"), url).otherwise(F.concat(F.lit("http://"), url))
 
 
+def host_matches(url: Column) -> Column:
+    """The host rule's matches as an array: ``[host]``, or ``[]`` for a malformed URL.
+
+    The pattern is anchored, so there is at most one match. Exploding this
+    array keeps exactly the readable visits, and the host is computed once per
+    row: a filter on an exploded column cannot be pushed below the explode,
+    so Catalyst does not copy the regex into pushed-down filters.
+    """
+    prepared = F.rtrim(with_default_scheme(url), F.lit(TRAILING_BLANKS))
+    return F.regexp_extract_all(prepared, F.lit(_UNIX_LINES + HOST_PATTERN), 1)
+
+
 def url_host(url: Column) -> Column:
     """The host of ``url`` by the lenient rule; NULL for a NULL or malformed URL.
 
-    A match can give the empty string (``/path``, ``''``). The rewrite marks a
-    match with a leading U+0001 so that a single regex pass tells "no match"
-    (NULL) apart from "empty host" ('').
+    A match can give the empty string (``/path``, ``''``).
     """
-    prepared = F.regexp_replace(with_default_scheme(url), _UNIX_LINES + TRAILING_BLANKS, "")
-    marked = F.regexp_replace(prepared, _UNIX_LINES + HOST_PATTERN + "(?s:.*)", _MARK + "$1")
-    return F.when(marked.startswith(_MARK), F.substring(marked, 2, 2_147_483_647))
+    return F.get(host_matches(url), 0)
 
 
 def without_commas(value: Column) -> Column:

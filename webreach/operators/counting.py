@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webreach.functions.fingerprint import uid_fingerprint
-from webreach.functions.hosts import url_host, without_commas
+from webreach.functions.hosts import host_matches, url_host, without_commas
 from webreach.sources.actions import scan_lookback
 
 GROUP = ["nation", "host"]
@@ -46,8 +46,14 @@ def clean_keys(visits: DataFrame) -> DataFrame:
 
 
 def to_visits(actions: DataFrame) -> DataFrame:
-    """Countable visits: host rule, NULL nation or host dropped, commas removed."""
-    return clean_keys(drop_incomplete(extract_hosts(actions)))
+    """Countable visits: host rule, NULL nation or host dropped, commas removed.
+
+    Hosts come from exploding the rule's matches, so a malformed or NULL URL
+    yields no row and the regex runs once per visit.
+    """
+    with_nation = actions.where(F.col("nation").isNotNull())
+    visits = with_nation.select("*", F.explode(host_matches(F.col("url"))).alias("host"))
+    return clean_keys(visits)
 
 
 def window_visits(actions: DataFrame, days: int, as_of: str | dt.datetime | None) -> DataFrame:

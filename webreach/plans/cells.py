@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from webreach.functions.timebounds import DEFAULT_AS_OF
 from webreach.operators import counting, ranking
 from webreach.plans.report import DAYS, THRESHOLD, TOP_N, AsOf
-from webreach.session import table_path
+from webreach.sources.tables import read_table
 from webreach.sinks.files import write_counts, write_quarantine, write_report
 from webreach.sources import cells as cell_source
 
 
 def cells_table(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables, "action_cells"))
+    """The cell export, spread by row key when its files give few splits.
+
+    Spreading by row key also clusters each key's cells, so the per-key
+    pivot needs no further shuffle.
+    """
+    return read_table(spark, tables, "action_cells", spread_by=["row_key"])
 
 
 def scan_key_range(spark: SparkSession, tables: str, days: int = DAYS, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from webreach.functions.timebounds import DEFAULT_AS_OF, DAY, in_window, resolve_as_of, window_bounds
 from webreach.operators import counting, ranking
-from webreach.session import table_path
 from webreach.sinks.files import ranking_lines, write_counts, write_quarantine, write_report
-from webreach.sources.actions import read_actions
+from webreach.sources.tables import read_table
 from webreach.sources.actions import scan_lookback as _scan_lookback
 from webreach.sources.counts import pack_counts
 
@@ -30,7 +29,8 @@ THRESHOLD = 1000
 
 
 def actions_table(spark: SparkSession, tables: str) -> DataFrame:
-    return read_actions(spark, table_path(tables, "user_actions"))
+    """The action log, spread over the cluster's cores when its files give few splits."""
+    return read_table(spark, tables, "user_actions", spread_by=["ts", "uid"])
 
 
 def scan_lookback(spark: SparkSession, tables: str, days: int = DAYS, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

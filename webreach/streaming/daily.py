@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from webreach.functions.hosts import url_host, without_commas
+from webreach.functions.hosts import without_commas
+from webreach.operators.counting import to_visits
 from webreach.functions.timebounds import add_seconds, day_start, hour_start, ntz_literal
 from webreach.operators import ranking
 from webreach.operators.approx import LG_K, estimate
@@ -66,9 +67,7 @@ def _close(bucketing: Bucketing, label: Column, lateness_seconds: int) -> Column
 
 def host_visits(rows: DataFrame) -> DataFrame:
     """Visits as the counting job counts them, without a time window."""
-    with_host = rows.withColumn("host", url_host(F.col("url")))
-    kept = with_host.where(F.col("nation").isNotNull() & F.col("host").isNotNull())
-    return kept.withColumn("nation", without_commas(F.col("nation"))).withColumn("host", without_commas(F.col("host")))
+    return to_visits(rows)
 
 
 def nation_visits(rows: DataFrame) -> DataFrame:
