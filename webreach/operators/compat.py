@@ -41,6 +41,20 @@ def hash_collisions(actions: DataFrame) -> DataFrame:
     )
 
 
+def carry_forward(
+    visits: DataFrame,
+    partition_by: list[str],
+    order_by: list[str],
+    columns: tuple[str, ...] = ("nation", "host"),
+) -> DataFrame:
+    """Fill NULL ``columns`` with the last earlier non-NULL value within ``partition_by``.
+
+    ``order_by`` should make the order total; the fill is range-partitioned, so a
+    large partition is spread over many tasks.
+    """
+    return fill_forward(visits, partition_by, order_by, list(columns))
+
+
 def carry_forward_visits(actions: DataFrame, days: int, as_of: str | dt.datetime | None) -> DataFrame:
     """Window visits whose missing nation or host takes the last earlier value of the day.
 

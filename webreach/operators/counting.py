@@ -17,12 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webreach.functions.fingerprint import uid_fingerprint
-from webreach.functions.hosts import host_matches, url_host, without_commas
+from webreach.functions.hosts import host_matches, url_host, with_default_scheme, without_commas
 from webreach.sources.actions import scan_lookback
 
 GROUP = ["nation", "host"]
 
 
+def default_url_scheme(actions: DataFrame) -> DataFrame:
+    """Each visit with ``http://`` put in front of a URL not starting with lower-case ``http``."""
+    return actions.withColumn("url", with_default_scheme(F.col("url")))
+
+
 def extract_hosts(actions: DataFrame) -> DataFrame:
     """Each visit with its ``host`` by the lenient rule (NULL when malformed)."""
     return actions.withColumn("host", url_host(F.col("url")))

@@ -57,6 +57,11 @@ def rank_hosts(counts: DataFrame) -> DataFrame:
     return rank_within(counts.where(F.col("host") != ""), ["nation"]).select("nation", "host", "users", "rank")
 
 
+def top_n_per_nation(counts: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The first ``min(top_n, hosts)`` hosts of each nation, with ``rank``; no threshold."""
+    return top_n_within(counts, top_n, ["nation"]).select("nation", "host", "users", "rank")
+
+
 def top_hosts(counts: DataFrame, top_n: int = DEFAULT_TOP_N, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """The ranking half: drop host '', keep users > threshold, cut at top_n per nation."""
     candidates = filter_threshold(counts.where(F.col("host") != ""), threshold)

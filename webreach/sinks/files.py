@@ -79,6 +79,11 @@ def export_lines(pairs: DataFrame, path: str | None = None, sep: str = "===") ->
     return lines
 
 
+def export_key_values(pairs: DataFrame, path: str, sep: str = "===") -> None:
+    """Write every ``key, value`` record of every part as a CRLF-terminated text line."""
+    export_lines(pairs, path, sep)
+
+
 def write_quarantine(rows: DataFrame, path: str) -> None:
     """Write rejected rows (with their reason) as Parquet, replacing the old set."""
     rows.write.mode("overwrite").parquet(path)

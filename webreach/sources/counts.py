@@ -52,6 +52,19 @@ def pack_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def read_counts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Typed ``nation, host, users`` counts saved by an earlier counting run.
+
+    ``parquet`` reads the typed table; ``packed`` and ``sequence`` read count
+    records and unpack their keys.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path).select("nation", "host", F.col("users").cast("bigint"))
+    if fmt == "packed":
+        return unpack_count_keys(read_count_records(spark, path, "parquet"))
+    return unpack_count_keys(read_count_records(spark, path, fmt))
+
+
 def read_count_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read every part of saved count records.
 

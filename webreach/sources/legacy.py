@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webreach.functions.charsets import charset_key, decode_legacy, decode_utf8, is_known_charset
+from webreach.functions.charsets import KNOWN_CHARSETS, charset_key, decode_legacy, decode_utf8, is_known_charset
 
 DECODED_COLUMNS = ["value_id", "field", "charset", "text", "clean"]
 
@@ -31,6 +31,20 @@ def decode_values(values: DataFrame) -> DataFrame:
     )
 
 
+def transcode_column(df: DataFrame, column: str, encoding: str) -> DataFrame:
+    """Replace the binary ``column`` with its UTF-8 text, decoded from ``encoding``.
+
+    An unknown charset is rejected before any row is read. Invalid byte
+    sequences become U+FFFD.
+    """
+    key = encoding.lower()
+    if key not in KNOWN_CHARSETS:
+        raise ValueError(f"unknown charset {encoding!r}")
+    payload = F.col(column)
+    decoded = decode_utf8(payload) if key == "utf-8" else decode_legacy(payload, F.lit(key))
+    return df.withColumn(column, decoded.getField("text"))
+
+
 def transcode_values(values: DataFrame) -> DataFrame:
     """UTF-8 text of every value whose charset is known."""
     return decode_values(values).select("value_id", "field", "charset", "text")
