@@ -5,11 +5,17 @@ Jobs that keep their own tables write each micro-batch's output under
 after a failure, so a restart from the checkpoint never duplicates rows.
 Reads of a table made this way can exclude the running batch and later ones,
 which keeps a rerun of a batch from seeing its own partial output.
+
+Large tables that each batch reads back by day (stored visits, first copies)
+are laid out day first, ``<table>/<day>=<date>/batch=<id>``, so a batch lists
+and reads only the day folders it needs, however long the stream has run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +64,50 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.parquet(batch_folder(root, batch_id))
 
 
+def write_day_batch(df: DataFrame, root: str, batch_id: int, day_col: str) -> None:
+    """Write one micro-batch's rows under ``<root>/<day_col>=<date>/batch=<id>``.
+
+    Dynamic partition overwrite replaces only this batch's folders, so a batch
+    re-run after a stop replaces its own output and leaves the others alone.
+    """
+    (
+        df.withColumn("batch", F.lit(int(batch_id)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day_col, "batch")
+        .parquet(root)
+    )
+
+
+def read_day_batches(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    day_col: str,
+    days: Iterable[dt.date] | None = None,
+    before: int | None = None,
+) -> DataFrame:
+    """Rows written by ``write_day_batch``, optionally of some days and batches only.
+
+    With ``days`` only those day folders are listed (one glob over the day
+    level), so the cost of a read follows the days asked for, not the history.
+    """
+    path = root
+    if days is not None:
+        # A NULL day is stored in Spark's default partition folder.
+        wanted = sorted({"__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat() for d in days})
+        if not wanted:
+            return spark.createDataFrame([], schema)
+        path = f"{root}/{day_col}={{{','.join(wanted)}}}"
+    try:
+        df = spark.read.option("basePath", root).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        df = df.where(F.col("batch") < F.lit(int(before)))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def read_batches(
     spark: SparkSession, root: str, schema: StructType, before: int | None = None
 ) -> DataFrame:

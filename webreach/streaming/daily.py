@@ -6,7 +6,7 @@ later rows go to a side output. Acceptance is a per-row rule, so results do not
 depend on arrival order or batching.
 
 State is the store of distinct visits per bucket, ``(bucket, keys..., uid)``,
-partitioned by day and written once per micro-batch. Each batch adds only the
+laid out by day first and written once per micro-batch. Each batch adds only the
 visits that no earlier batch stored, found by an anti-join against the stored
 days that the batch touches. Accepted rows of a batch lie within L (plus one
 bucket) of their arrival, so the state read per batch is bounded by the
@@ -31,7 +31,7 @@ from webreach.functions.timebounds import add_seconds, day_start, hour_start, nt
 from webreach.operators import ranking
 from webreach.operators.approx import LG_K, estimate
 from webreach.sources.actions import ACTION_COLUMNS
-from webreach.streaming.common import read_batches, write_batch
+from webreach.streaming.common import read_batches, read_day_batches, write_batch, write_day_batch
 
 DEFAULT_LATENESS_DAYS = 2
 
@@ -138,7 +138,7 @@ class BucketCounter:
             else:
                 distinct = visits.select(self.label, *self.keys, "uid", "_day").distinct()
                 new = self._unseen(spark, distinct, batch_id)
-            write_batch(new, self.folder("state"), batch_id, ["_day"])
+            write_day_batch(new, self.folder("state"), batch_id, "_day")
             self._record_buckets(spark, accepted, batch_id)
             write_batch(batch.agg(F.max("logged_at").alias("high")), self.folder("progress"), batch_id)
             self._close_buckets(spark, batch_id)
@@ -149,9 +149,7 @@ class BucketCounter:
         """Visits of this batch that no earlier batch stored."""
         distinct = distinct.persist()
         days = [r[0] for r in distinct.select("_day").distinct().collect()]
-        prior = read_batches(spark, self.folder("state"), self.state_schema(), before=batch_id).where(
-            F.col("_day").isin(days)
-        )
+        prior = read_day_batches(spark, self.folder("state"), self.state_schema(), "_day", days, before=batch_id)
         cols = [self.label, *self.keys, "uid"]
         cond = [distinct[c].eqNullSafe(prior[c]) for c in cols]
         return distinct.join(prior, cond, "left_anti")
@@ -182,8 +180,8 @@ class BucketCounter:
         ]
         if not closing:
             return
-        state = read_batches(spark, self.folder("state"), self.state_schema(), before=batch_id + 1)
         days = sorted({c if self.bucketing.unit == "DAY" else c.date() for c in closing})
+        state = read_day_batches(spark, self.folder("state"), self.state_schema(), "_day", days, before=batch_id + 1)
         labels = [F.lit(c) if self.bucketing.unit == "DAY" else ntz_literal(c) for c in closing]
         state = state.where(F.col("_day").isin(days) & F.col(self.label).isin(*labels))
         counts = self.counts(state)
@@ -211,4 +209,4 @@ class BucketCounter:
 
     def final_counts(self, spark) -> DataFrame:
         """Counts over everything stored: closed buckets and those still open."""
-        return self.counts(read_batches(spark, self.folder("state"), self.state_schema()))
+        return self.counts(read_day_batches(spark, self.folder("state"), self.state_schema(), "_day"))

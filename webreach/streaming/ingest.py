@@ -7,8 +7,9 @@ seen in an earlier one, is a ``repeat``. Valid rows are appended to the clean
 table, all others to the quarantine with their reason.
 
 "Seen in an earlier batch" is an anti-join against the first copies already
-stored (clean rows and non-repeat rejects). Both tables are partitioned by
-the UTC day of ``ts``, and only the days present in the batch are read.
+stored (clean rows and non-repeat rejects). Both tables are laid out by the
+UTC day of ``ts`` first, and only the folders of the days present in the
+batch are listed and read.
 Outputs are written per batch id, so a batch re-run after a stop replaces
 its own output and the tables hold each row once.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from webreach.functions.hosts import url_host
 from webreach.operators.quality import reject_reason
 from webreach.sources.actions import ACTION_COLUMNS
-from webreach.streaming.common import read_batches, write_batch
+from webreach.streaming.common import read_day_batches, write_day_batch
 
 ACTION_SCHEMA = T.StructType(
     [
@@ -45,9 +46,9 @@ class IngestBatch:
 
     def first_copies(self, spark, before: int, days: list) -> DataFrame:
         """First copies stored by earlier batches, for the given days."""
-        clean = read_batches(spark, self.clean, STORED_SCHEMA, before)
-        rejected = read_batches(spark, self.quarantine, STORED_SCHEMA, before).where(F.col("reason") != "repeat")
-        return clean.unionByName(rejected).where(F.col("day").isin(days)).select(*ACTION_COLUMNS)
+        clean = read_day_batches(spark, self.clean, STORED_SCHEMA, "day", days, before)
+        rejected = read_day_batches(spark, self.quarantine, STORED_SCHEMA, "day", days, before)
+        return clean.unionByName(rejected.where(F.col("reason") != "repeat")).select(*ACTION_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -70,16 +71,16 @@ class IngestBatch:
                 .otherwise(reject_reason(F.col("nation"), F.col("url"), url_host(F.col("url"))))
                 .alias("reason"),
             ).persist()
-            write_batch(labelled.where(F.col("reason").isNull()), self.clean, batch_id, ["day"])
-            write_batch(labelled.where(F.col("reason").isNotNull()), self.quarantine, batch_id, ["day"])
+            write_day_batch(labelled.where(F.col("reason").isNull()), self.clean, batch_id, "day")
+            write_day_batch(labelled.where(F.col("reason").isNotNull()), self.quarantine, batch_id, "day")
             labelled.unpersist()
         finally:
             rows.unpersist()
 
 
 def clean_table(spark, clean: str) -> DataFrame:
-    return read_batches(spark, clean, STORED_SCHEMA).select(*ACTION_COLUMNS)
+    return read_day_batches(spark, clean, STORED_SCHEMA, "day").select(*ACTION_COLUMNS)
 
 
 def quarantine_table(spark, quarantine: str) -> DataFrame:
-    return read_batches(spark, quarantine, STORED_SCHEMA).select(*ACTION_COLUMNS, "reason")
+    return read_day_batches(spark, quarantine, STORED_SCHEMA, "day").select(*ACTION_COLUMNS, "reason")
