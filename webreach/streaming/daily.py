@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ from webreach.functions.timebounds import add_seconds, day_start, hour_start, nt
 from webreach.operators import ranking
 from webreach.operators.approx import LG_K, estimate
 from webreach.sources.actions import ACTION_COLUMNS
-from webreach.streaming.common import read_batches, read_day_batches, write_batch, write_day_batch
+from webreach.streaming.common import batch_folder, read_batches, read_day_batches, write_batch, write_day_batch
 
 DEFAULT_LATENESS_DAYS = 2
 
@@ -136,40 +137,66 @@ class BucketCounter:
                     F.hll_sketch_agg("uid", LG_K).alias("sketch")
                 )
             else:
-                distinct = visits.select(self.label, *self.keys, "uid", "_day").distinct()
+                distinct = visits.select(self.label, *self.keys, "uid", "_day").distinct().persist()
                 new = self._unseen(spark, distinct, batch_id)
             write_day_batch(new, self.folder("state"), batch_id, "_day")
+            if not self.approximate:
+                distinct.unpersist()
             self._record_buckets(spark, accepted, batch_id)
-            write_batch(batch.agg(F.max("logged_at").alias("high")), self.folder("progress"), batch_id)
-            self._close_buckets(spark, batch_id)
+            high = self._progress(spark, batch, batch_id)
+            self._close_buckets(spark, batch_id, high)
         finally:
             batch.unpersist()
 
     def _unseen(self, spark, distinct: DataFrame, batch_id: int) -> DataFrame:
         """Visits of this batch that no earlier batch stored."""
-        distinct = distinct.persist()
         days = [r[0] for r in distinct.select("_day").distinct().collect()]
         prior = read_day_batches(spark, self.folder("state"), self.state_schema(), "_day", days, before=batch_id)
         cols = [self.label, *self.keys, "uid"]
         cond = [distinct[c].eqNullSafe(prior[c]) for c in cols]
         return distinct.join(prior, cond, "left_anti")
 
+    def _bucket_schema(self) -> T.StructType:
+        return T.StructType(self._key_schema()[:1] + [T.StructField("close", T.TimestampNTZType())])
+
     def _record_buckets(self, spark, accepted: DataFrame, batch_id: int) -> None:
-        schema = T.StructType(self._key_schema()[:1] + [T.StructField("close", T.TimestampNTZType())])
-        known = read_batches(spark, self.folder("buckets"), schema, before=batch_id).select(self.label)
+        """Store the closing time of each bucket seen for the first time.
+
+        Only batches that meet a new bucket write a record, so the table grows
+        with the number of buckets (days or hours), not with the number of batches.
+        """
+        known = read_batches(spark, self.folder("buckets"), self._bucket_schema(), before=batch_id).select(self.label)
         seen = accepted.select(self.label).distinct()
-        fresh = seen.join(known, self.label, "left_anti").withColumn(
-            "close", _close(self.bucketing, F.col(self.label), self.lateness_seconds)
+        fresh = (
+            seen.join(known, self.label, "left_anti")
+            .withColumn("close", _close(self.bucketing, F.col(self.label), self.lateness_seconds))
+            .collect()
         )
-        write_batch(fresh, self.folder("buckets"), batch_id)
+        if fresh:
+            write_batch(spark.createDataFrame(fresh, self._bucket_schema()), self.folder("buckets"), batch_id)
 
-    def _close_buckets(self, spark, batch_id: int) -> None:
-        high_schema = T.StructType([T.StructField("high", T.TimestampNTZType())])
-        high = read_batches(spark, self.folder("progress"), high_schema, before=batch_id + 1).agg(F.max("high")).first()[0]
+    def _progress(self, spark, batch: DataFrame, batch_id: int):
+        """The highest arrival time seen up to this batch, stored as a running maximum.
+
+        Each batch stores the maximum so far, so a batch reads only the record
+        of the batch before it; all records are read only when that one is missing.
+        """
+        schema = T.StructType([T.StructField("high", T.TimestampNTZType())])
+        folder = self.folder("progress")
+        try:
+            record = spark.read.schema(schema).parquet(batch_folder(folder, batch_id - 1)).first()
+            previous = record[0] if record else None
+        except AnalysisException:
+            previous = read_batches(spark, folder, schema, before=batch_id).agg(F.max("high")).first()[0]
+        current = batch.agg(F.max("logged_at")).first()[0]
+        high = max((v for v in (previous, current) if v is not None), default=None)
+        write_batch(spark.createDataFrame([(high,)], schema), folder, batch_id)
+        return high
+
+    def _close_buckets(self, spark, batch_id: int, high) -> None:
         if high is None:
             return
-        bucket_schema = T.StructType(self._key_schema()[:1] + [T.StructField("close", T.TimestampNTZType())])
-        buckets = read_batches(spark, self.folder("buckets"), bucket_schema, before=batch_id + 1)
+        buckets = read_batches(spark, self.folder("buckets"), self._bucket_schema(), before=batch_id + 1)
         emitted = read_batches(spark, self.folder("closed"), self.output_schema(), before=batch_id).select(self.label)
         closing = [
             r[0]
