@@ -11,10 +11,16 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for. Adaptive execution re-plans shuffles from
 # measured sizes: it coalesces small partitions, splits skewed join partitions
 # and turns a join into a broadcast only when the measured side is small.
+# Streaming state lives in RocksDB on executor disks rather than in the JVM
+# heap, and its checkpoints upload only the changes of each batch.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

@@ -7,6 +7,11 @@ cell always wins whatever the arrival order. In update mode each batch emits
 the keys it changed with their merged values; the sink appends them per batch
 id, and the action table is the latest emitted row of each key. Keys shorter
 than 9 bytes are set aside by a separate file-sink stream.
+
+Cells may arrive in any order, so no watermark can say when a key is complete:
+the aggregation keeps one small row per event key for the life of the stream.
+Sessions built with ``webreach.session.build_session`` keep that state in
+RocksDB on executor disks, so its size is bounded by disk, not by heap.
 """
 
 from __future__ import annotations
