@@ -40,6 +40,8 @@ CASES = [
     (report.global_top_hosts, report_sql.GLOBAL_TOP_HOSTS),
     (report.nation_user_counts, report_sql.NATION_USER_COUNTS),
     (report.multi_window_top_hosts, report_sql.MULTI_WINDOW_TOP_HOSTS),
+    (report.host_share_of_nation, report_sql.HOST_SHARE_OF_NATION),
+    (report.multi_nation_users, report_sql.MULTI_NATION_USERS),
     (report.rank_movers, report_sql.RANK_MOVERS),
     (report.run_counters, report_sql.RUN_COUNTERS),
     (cells.scan_key_range, cells_sql.KEY_RANGE_CELLS),

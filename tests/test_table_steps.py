@@ -7,10 +7,13 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from compare import data_dir
 from webreach.operators.compat import carry_forward
-from webreach.operators.counting import default_url_scheme
-from webreach.operators.ranking import top_n_per_nation
+from webreach.operators.counting import default_url_scheme, window_visits
+from webreach.operators.ranking import host_share_of_nation, top_hosts, top_n_per_nation
+from webreach.plans.report import actions_table
 from webreach.sinks.files import export_key_values, write_counts
 from webreach.sources.counts import read_counts
 from webreach.sources.legacy import transcode_column
@@ -99,3 +102,16 @@ def test_transcode_column(spark):
     assert utf8[4] == "plain" and utf8[2] == "�"
     with pytest.raises(ValueError):
         transcode_column(df, "payload", "klingon-8")
+
+
+@pytest.mark.parametrize("top_n,threshold", [(3, 5), (1, 0), (0, 0), (100, -1)])
+def test_host_share_matches_separate_ranking_and_audience(spark, top_n, threshold):
+    visits = window_visits(actions_table(spark, data_dir("sf0.01")), 30, "2026-04-01")
+    got = sorted(tuple(r) for r in host_share_of_nation(visits, top_n, threshold).collect())
+    counts = visits.groupBy("nation", "host").agg(F.count_distinct("uid").alias("users"))
+    audience = {r[0]: r[1] for r in visits.groupBy("nation").agg(F.count_distinct("uid")).collect()}
+    want = sorted(
+        (n, h, u, r, audience[n], u / audience[n]) for n, h, u, r in top_hosts(counts, top_n, threshold).collect()
+    )
+    assert got == want
+    assert len(got) > 0 or top_n == 0

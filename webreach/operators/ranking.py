@@ -68,6 +68,39 @@ def top_hosts(counts: DataFrame, top_n: int = DEFAULT_TOP_N, threshold: int = DE
     return top_n_within(candidates, top_n, ["nation"]).select("nation", "host", "users", "rank")
 
 
+def host_share_of_nation(visits: DataFrame, top_n: int = DEFAULT_TOP_N, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The ranking of ``top_hosts`` with each nation's audience and each host's share of it.
+
+    One aggregation over the grouping sets (nation, host) and (nation) counts
+    distinct users per host and per nation, so visits are read and shuffled
+    once. The nation's own row sorts before its hosts, so the per-nation cut
+    keeps it along with the top ``top_n`` hosts (as a partial group limit
+    before the shuffle), and the audience is then spread over those at most
+    ``top_n + 1`` rows per nation.
+    """
+    both = visits.groupingSets([["nation", "host"], ["nation"]], "nation", "host").agg(
+        F.count_distinct("uid").alias("users"), F.grouping_id().alias("_set")
+    )
+    is_nation = F.col("_set") == 1
+    kept = both.where(is_nation | ((F.col("host") != "") & (F.col("users") > F.lit(threshold))))
+    order = [F.col("_set").desc(), *host_order()]
+    cut = kept.withColumn("_pos", F.row_number().over(Window.partitionBy("nation").orderBy(*order)))
+    cut = cut.where(F.col("_pos") <= F.lit(max(int(top_n), 0) + 1))
+    audience = F.max(F.when(is_nation, F.col("users"))).over(Window.partitionBy("nation"))
+    return (
+        cut.withColumn("nation_users", audience)
+        .where(~is_nation)
+        .select(
+            "nation",
+            "host",
+            "users",
+            (F.col("_pos") - 1).cast("bigint").alias("rank"),
+            "nation_users",
+            (F.col("users") / F.col("nation_users")).alias("share"),
+        )
+    )
+
+
 def ranked_nations(ranking: DataFrame) -> DataFrame:
     """Nations with at least one ranked host."""
     return ranking.select("nation").distinct()

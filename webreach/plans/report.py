@@ -204,6 +204,32 @@ def nation_user_counts(spark: SparkSession, tables: str, days: int = DAYS, as_of
     return counting.nation_user_counts(actions_table(spark, tables), days, as_of)
 
 
+def host_share_of_nation(
+    spark: SparkSession,
+    tables: str,
+    top_n: int = TOP_N,
+    days: int = DAYS,
+    threshold: int = THRESHOLD,
+    as_of: AsOf = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The report with each nation's distinct users and each host's share of them.
+
+    A share compares hosts across nations of very different size; the nation
+    audience counts every countable visit of the window, the empty host included.
+    """
+    visits = counting.window_visits(actions_table(spark, tables), days, as_of)
+    return ranking.host_share_of_nation(visits, top_n, threshold)
+
+
+def multi_nation_users(spark: SparkSession, tables: str, days: int = DAYS, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Users seen under several nations in the window, with their visits per nation.
+
+    Such users count once per nation in the per-nation reports but once overall
+    in ``global_top_hosts``; this lists them.
+    """
+    return counting.multi_nation_users(actions_table(spark, tables), days, as_of)
+
+
 DEFAULT_LENGTHS = (1, 7, 30)
 
 

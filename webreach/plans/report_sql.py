@@ -80,6 +80,24 @@ FROM hosts WHERE users > 1000 QUALIFY rank <= 100"""
 NATION_USER_COUNTS = f"""WITH {WINDOW_VISITS}
 SELECT nation, count(DISTINCT uid) AS users, count(DISTINCT host) AS hosts FROM visits GROUP BY nation"""
 
+# The report with the nation's distinct users (empty host included) and the host's share.
+HOST_SHARE_OF_NATION = f"""WITH {WINDOW_COUNTS},
+audience AS (SELECT nation, count(DISTINCT uid) AS nation_users FROM visits GROUP BY nation),
+ranked AS (
+  SELECT nation, host, users, row_number() OVER (PARTITION BY nation ORDER BY users DESC, host) AS rank
+  FROM counts WHERE host <> '' AND users > 1000 QUALIFY rank <= 100
+)
+SELECT r.nation, r.host, r.users, r.rank, a.nation_users, CAST(r.users AS DOUBLE) / a.nation_users AS share
+FROM ranked r JOIN audience a ON r.nation = a.nation"""
+
+# Users with rows under two or more nations (commas removed) in the window.
+MULTI_NATION_USERS = f"""WITH per_nation AS (
+  SELECT uid, replace(nation, ',', '') AS nation, count(*) AS visits
+  FROM user_actions WHERE nation IS NOT NULL AND {WINDOW_30_DAYS} GROUP BY 1, 2
+),
+per_user AS (SELECT uid, count(*) AS n_nations FROM per_nation GROUP BY uid HAVING count(*) >= 2)
+SELECT p.uid, p.nation, p.visits, u.n_nations FROM per_nation p JOIN per_user u ON p.uid = u.uid"""
+
 MULTI_WINDOW_TOP_HOSTS = f"""WITH {HOSTED_ACTIONS},
 visits AS (
   SELECT ts, uid, replace(nation, ',', '') AS nation, replace(host, ',', '') AS host
