@@ -64,6 +64,7 @@ CASES = [
     (compat.carry_forward_visits, compat_sql.CARRY_FORWARD_VISITS),
     (compat.top_hosts_compatible, compat_sql.COMPATIBLE_TOP_HOSTS),
     (history.daily_host_users, history_sql.DAILY_HOST_USERS),
+    (history.hourly_host_users, history_sql.HOURLY_HOST_USERS),
     (history.daily_user_sets, history_sql.DAILY_USER_SETS),
     (history.window_counts_from_daily_sets, report_sql.HOST_COUNTS),
     (history.backfill_daily_rankings, history_sql.BACKFILLED_DAILY_RANKINGS),

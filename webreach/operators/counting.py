@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from webreach.functions.fingerprint import uid_fingerprint
 from webreach.functions.hosts import host_matches, url_host, with_default_scheme, without_commas
+from webreach.functions.timebounds import hour_start
 from webreach.sources.actions import scan_lookback
 
 GROUP = ["nation", "host"]
@@ -116,6 +117,12 @@ def multi_nation_users(actions: DataFrame, days: int, as_of: str | dt.datetime |
     return per_nation.join(per_user, "uid").select("uid", "nation", "visits", "n_nations")
 
 
+def hourly_host_users(actions: DataFrame, days: int, as_of: str | dt.datetime | None) -> DataFrame:
+    """Distinct users per UTC hour, nation and host over the window."""
+    visits = window_visits(actions, days, as_of).withColumn("hour", hour_start(F.col("ts")))
+    return count_users(visits, by=["hour", *GROUP]).select("hour", *GROUP, "users")
+
+
 def daily_host_users(actions: DataFrame, days: int, as_of: str | dt.datetime | None) -> DataFrame:
     """Distinct users per UTC day, nation and host over the window."""
     visits = window_visits(actions, days, as_of).withColumn("day", F.to_date("ts"))

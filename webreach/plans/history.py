@@ -25,6 +25,11 @@ def daily_host_users(spark: SparkSession, tables: str, days: int = DAYS, as_of:
     return counting.daily_host_users(actions_table(spark, tables), days, as_of)
 
 
+def hourly_host_users(spark: SparkSession, tables: str, days: int = DAYS, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct users per UTC hour, nation and host over the window, for intraday reports."""
+    return counting.hourly_host_users(actions_table(spark, tables), days, as_of)
+
+
 def daily_user_sets(
     spark: SparkSession, tables: str, days: Sequence[dt.date] = DEFAULT_LOAD_DAYS, store: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,9 @@ from webreach.plans.report_sql import HOSTED_ACTIONS, WINDOW_VISITS
 DAILY_HOST_USERS = f"""WITH {WINDOW_VISITS}
 SELECT CAST(ts AS DATE) AS day, nation, host, count(DISTINCT uid) AS users FROM visits GROUP BY ALL"""
 
+HOURLY_HOST_USERS = f"""WITH {WINDOW_VISITS}
+SELECT date_trunc('hour', ts) AS hour, nation, host, count(DISTINCT uid) AS users FROM visits GROUP BY ALL"""
+
 # Visits of March 2026, the days the daily store loads by default.
 _MARCH_VISITS = f"""{HOSTED_ACTIONS},
 march AS (
