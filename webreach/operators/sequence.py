@@ -1,15 +1,13 @@
 """Order-dependent operators that never put a whole group into one task.
 
 A window partitioned by a hot key (one nation, one day) sends the whole group
-to a single task. These operators range-partition by (group, order) instead, so
-a large group is split over many tasks, work within each range partition, and
-then stitch partitions together with a small per-(partition, group) summary
-joined back on (partition, group). The summary has at most
-``partitions x groups-per-partition`` rows, and no key of the join back is
-larger than one range partition.
-
-The range exchange is shared by both branches of the plan (Spark reuses the
-identical exchange), so partition numbers agree between them.
+to a single task. These operators cut the sorted rows into range slices
+instead, so a large group is split over many tasks, work within each slice, and
+stitch the slices together with a small summary per (slice, group).
+
+Which slice a row falls into depends on sampled bounds, so the slices are
+written to the session's checkpoint folder once and read back by every later
+step. No step can see other bounds than the next.
 """
 
 from __future__ import annotations
@@ -19,7 +17,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_range_part"
+from webreach.session import shared_dir
+
+SLICE = "_range_slice"
+
+
+def range_slices(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows cut into slices that follow each other under ``order``, numbered in ``SLICE``.
+
+    The result is checkpointed, so each row keeps its slice however often it is read.
+    """
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()).checkpoint()
 
 
 def _join_back(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,10 +38,6 @@ def _join_back(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right, cond).drop(*[f"_r_{k}" for k in keys])
 
 
-def _range_split(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    return df.repartitionByRange(*[F.col(c) for c in by], *order).withColumn(_PART, F.spark_partition_id())
-
-
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add the 1-based position of each row within its ``by`` group under ``order``.
 
@@ -41,15 +46,15 @@ def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: s
     larger than one task can hold.
     """
     by = list(by)
-    keyed = _range_split(df, by, order)
-    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(_PART, *by).orderBy(*order)))
-    sizes = keyed.groupBy(_PART, *by).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, *by, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    keyed = range_slices(df, [*[F.col(c) for c in by], *order])
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(SLICE, *by).orderBy(*order)))
+    sizes = keyed.groupBy(SLICE, *by).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(SLICE, *by, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        _join_back(local, offsets, [_PART, *by])
+        _join_back(local, offsets, [SLICE, *by])
         .withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
-        .drop(_PART, "_local", "_offset")
+        .drop(SLICE, "_local", "_offset")
     )
 
 
@@ -59,23 +64,23 @@ def fill_forward(df: DataFrame, by: Sequence[str], order: Sequence[str], columns
     ``order`` names columns sorted ascending, NULLs first. Equivalent to
     ``last(c, ignorenulls=True)`` over
     ``Window.partitionBy(*by).orderBy(*order).rowsBetween(unboundedPreceding, 0)``.
-    Each range partition fills locally; its first rows then take the last value
-    of the nearest earlier partition of the same group that has one.
+    Each slice fills locally; its first rows then take the last value of the
+    nearest earlier slice of the same group that has one.
     """
     by = list(by)
-    order_cols = [F.col(c) for c in order]
-    keyed = _range_split(df, by, [c.asc_nulls_first() for c in order_cols])
-    upto = Window.partitionBy(_PART, *by).orderBy(*[c.asc_nulls_first() for c in order_cols]).rowsBetween(Window.unboundedPreceding, 0)
+    order_cols = [F.col(c).asc_nulls_first() for c in order]
+    keyed = range_slices(df, [*[F.col(c) for c in by], *order_cols])
+    upto = Window.partitionBy(SLICE, *by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = keyed.select("*", *[F.last(c, ignorenulls=True).over(upto).alias(f"_local_{c}") for c in columns])
-    sort_key = F.struct(*order_cols)
-    tails = keyed.groupBy(_PART, *by).agg(
+    sort_key = F.struct(*[F.col(c) for c in order])
+    tails = keyed.groupBy(SLICE, *by).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), sort_key)).alias(f"_tail_{c}") for c in columns]
     )
-    earlier = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = tails.select(
-        _PART, *by, *[F.last(f"_tail_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in columns]
+        SLICE, *by, *[F.last(f"_tail_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in columns]
     )
-    joined = _join_back(local, carried, [_PART, *by])
+    joined = _join_back(local, carried, [SLICE, *by])
     for c in columns:
         joined = joined.withColumn(c, F.coalesce(F.col(f"_local_{c}"), F.col(f"_carry_{c}")))
-    return joined.drop(_PART, *[f"_local_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
+    return joined.drop(SLICE, *[f"_local_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
