@@ -143,8 +143,11 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, whose text scores below ``threshold``."""
-    model = learn(docs, labels)
-    score = F.pandas_udf(lambda texts: texts.map(model.score), "double")
+def drop_toxic(docs: DataFrame, labels: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose text scores below ``threshold``.
+
+    ``labelled`` holds the texts that the labels belong to, if they are not in ``docs``.
+    """
+    model = learn(docs if labelled is None else labelled, labels)
+    score = F.pandas_udf(lambda texts: texts.map(model.score).astype("float64"), "double")
     return docs.where(score("text") < threshold)
