@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webreach.llm.texts import map_rows, mix
-from webreach.session import table_path
+from webreach.session import shared_dir, table_path
 
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5)
@@ -58,38 +58,31 @@ class Model:
 def fit(
     rows: list[tuple[np.ndarray, np.ndarray]],
     toxic: np.ndarray,
-    kept: int = 1 << 13,
+    used: np.ndarray,
+    ratio: np.ndarray,
     steps: int = 300,
     decay: float = 1e-5,
     emphasis: float = 3.0,
 ) -> Model:
     """Fit the scaled logistic regression by full-gradient steps with per-weight rates.
 
-    ``kept`` buckets take part, those whose counts tell the classes apart most
-    clearly. ``emphasis`` is the weight of a toxic text against a clean one.
-    Without texts of both classes there is nothing to tell apart, and the model
-    gives every text the share of toxic rows.
+    ``rows`` hold positions in ``used``, the buckets that take part, and the
+    shares of these buckets. ``ratio`` has the log-count ratio of each.
+    ``emphasis`` is the weight of a toxic text against a clean one. Without
+    texts of both classes there is nothing to tell apart, and the model gives
+    every text the share of toxic rows.
     """
     toxic = np.asarray(toxic, dtype=np.float64)
     share = float((toxic.sum() + 0.5) / (len(toxic) + 1))
-    bias = float(np.log(share / (1 - share)))
+    weights = np.zeros(BUCKETS, dtype=np.float32)
+    weight, first, second = (np.zeros(len(used) + 1) for _ in range(3))
+    weight[-1] = np.log(share / (1 - share))
     if len(set(toxic.tolist())) < 2:
-        return Model(np.zeros(BUCKETS, dtype=np.float32), bias)
+        return Model(weights, float(weight[-1]))
     owner = np.repeat(np.arange(len(rows)), [len(b) for b, _ in rows])
-    bucket = np.concatenate([b for b, _ in rows])
-    value = np.concatenate([v for _, v in rows])
-    bad, clean = (np.bincount(bucket[toxic[owner] == side], minlength=BUCKETS) for side in (1, 0))
-    rate_bad, rate_clean = (bad + 1) / (toxic.sum() + 2), (clean + 1) / (len(toxic) - toxic.sum() + 2)
-    ratio = np.log(rate_bad / rate_clean)
-    used = np.sort(np.argsort(-np.abs(ratio) * np.sqrt(bad + clean), kind="stable")[:kept])
-    column = np.full(BUCKETS, -1)
-    column[used] = np.arange(len(used))
-    inside = column[bucket] >= 0
-    owner, column = owner[inside], column[bucket[inside]]
-    scaled = value[inside] * ratio[used][column] * 100
+    column = np.concatenate([b for b, _ in rows]).astype(np.int64)
+    scaled = np.concatenate([v for _, v in rows]) * ratio[column] * 100
     each = np.where(toxic == 1, emphasis, 1.0) / len(rows)
-    weight, first, second = (np.zeros(len(used) + 1) for _ in range(3))
-    weight[-1] = bias
     for step in range(1, steps + 1):
         margin = np.bincount(owner, scaled * weight[column], len(rows)) + weight[-1]
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) * each
@@ -97,8 +90,7 @@ def fit(
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         rate = 0.1 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         weight -= rate * first / (np.sqrt(second) + 1e-10)
-    weights = np.zeros(BUCKETS, dtype=np.float32)
-    weights[used] = weight[:-1] * ratio[used] * 100
+    weights[used] = weight[:-1] * ratio * 100
     return Model(weights, float(weight[-1]))
 
 
@@ -107,23 +99,47 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS, F.lit(0))
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Model:
+def telling_buckets(found: DataFrame, kept: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``kept`` buckets that tell toxic from clean texts most clearly, and their log-count ratios."""
+    texts, bad = found.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    counts = found.select("toxic", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
+    ratio = F.log((F.col("bad") + 1) / (bad + 2)) - F.log((F.col("n") - F.col("bad") + 1) / (texts - bad + 2))
+    rows = counts.withColumn("ratio", ratio).orderBy((-F.abs("ratio") * F.sqrt("n")), "bucket").select("bucket", "ratio").limit(kept).collect()
+    rows.sort()
+    return np.array([r.bucket for r in rows], dtype=np.int64), np.array([r.ratio for r in rows])
+
+
+def learn(docs: DataFrame, labels: DataFrame, sample: int = 8000, kept: int = 1 << 13) -> Model:
     """Fit the classifier on labelled documents outside fold 0.
 
     At most ``sample`` labelled rows take part, drawn by a hash of their ids.
-    Executors turn each text into its few distinct features, and only those
-    reach the fit. Rows with a null label are not used.
+    Executors turn each text into features, count them by class and select the
+    ``kept`` buckets. Only the selected features of each text reach the fit. Rows with a
+    null label are not used.
     """
+    shared_dir(docs.sparkSession)
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & (fold() != 0))
         .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample)
     )
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
-    rows = map_rows(texts, lambda text, toxic: (*features(text), toxic), "buckets array<int>, shares array<float>, toxic int").collect()
-    rows.sort()
-    return fit([(np.array(r.buckets, dtype=np.int64), np.array(r.shares)) for r in rows], np.array([r.toxic for r in rows]))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic")
+    found = map_rows(
+        texts,
+        lambda doc_id, text, toxic: (doc_id, *features(text), toxic),
+        "doc_id bigint, buckets array<int>, shares array<float>, toxic int",
+    ).checkpoint()
+    used, ratio = telling_buckets(found, kept)
+
+    def select(doc_id: int, buckets: np.ndarray, shares: np.ndarray, toxic: int) -> tuple:
+        _, at, place = np.intersect1d(buckets, used, assume_unique=True, return_indices=True)
+        return doc_id, place.astype("<i4").tobytes(), np.asarray(shares)[at].astype("<f4").tobytes(), toxic
+
+    rows = map_rows(found, select, "doc_id bigint, places binary, shares binary, toxic int").collect()
+    rows.sort(key=lambda r: r.doc_id)
+    pairs = [(np.frombuffer(r.places, dtype="<i4"), np.frombuffer(r.shares, dtype="<f4")) for r in rows]
+    return fit(pairs, np.array([r.toxic for r in rows]), used, ratio)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
