@@ -9,7 +9,8 @@ documents that agree in a band share a bucket.
 A bucket of n documents gives links to a few hubs, not n * n pairs. Sketches
 rule out hopeless links, and the full sets confirm the rest. Two rounds are
 made: the first links each bucket to its smallest id. The second takes only buckets whose
-documents are still in different components, and links them to further hubs.
+documents are still in different components, and links those outside the
+bucket's first component to further hubs.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def sketch(found: np.ndarray) -> np.ndarray:
 
 
 def profile(doc_id: int, text: str | None) -> tuple:
-    """A document's set size, a key that equal sets share, its band keys, and two bytes of each bin."""
+    """A document's set size, a key that equal sets share, its band keys, and a byte of each bin."""
     found = shingles(text)
     if not len(found):
         return doc_id, 0, None, None, None
@@ -64,7 +65,7 @@ def profile(doc_id: int, text: str | None) -> tuple:
         same = f"{len(found)}.{int(found.sum()):x}.{int(mix(found).sum()):x}"
         bins = sketch(found)
         bands = hash_windows(bins, ROWS)[::ROWS] + np.arange(BANDS, dtype=np.uint64)
-    return doc_id, len(found), same, bands.view(np.int64), (bins & np.uint64(0xFFFF)).astype("<u2").tobytes()
+    return doc_id, len(found), same, bands.view(np.int64), (bins & np.uint64(0xFF)).astype(np.uint8).tobytes()
 
 
 def confirm(docs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
@@ -87,6 +88,13 @@ def confirm(docs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInPandas(run, "a bigint, b bigint")
 
 
+def settled(edges: DataFrame) -> bool:
+    """Whether every id has one root, and no root is linked further."""
+    ends = edges.select(F.explode(F.array(F.struct("id", F.lit(1).alias("n")), F.struct(F.col("root").alias("id"), F.lit(0).alias("n")))).alias("e"))
+    ids = ends.groupBy("e.id").agg(F.sum("e.n").alias("roots"), F.min("e.n").alias("is_id"))
+    return not ids.where("roots > 1 OR (roots = 1 AND is_id = 0)").head(1)
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches, as ``id, root``.
 
@@ -95,20 +103,17 @@ def components(links: DataFrame) -> DataFrame:
     get fewer and shorter until each id is linked to its root alone.
     """
     edges = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root")).where("id > root").distinct().checkpoint()
-    while True:
+    while not settled(edges):
         # Large star: every neighbour above an id is linked to the id's smallest neighbour.
         both = edges.unionAll(edges.select(F.col("root").alias("id"), F.col("id").alias("root")))
         least = both.groupBy("id").agg(F.min("root").alias("low")).select(F.col("id").alias("at"), F.least("id", "low").alias("low"))
-        large = both.where("root > id").join(least, F.col("id") == F.col("at")).select(F.col("root").alias("id"), F.col("low").alias("root")).distinct()
+        large = both.where("root > id").join(least, F.col("id") == F.col("at")).select(F.col("root").alias("id"), F.col("low").alias("root"))
         # Small star: every neighbour below an id, and the id itself, are linked to its smallest neighbour.
         low = large.groupBy("id").agg(F.min("root").alias("low")).select(F.col("id").alias("at"), "low")
         joined = large.join(low, F.col("id") == F.col("at"))
         small = joined.select(F.explode(F.array(F.struct("id", F.col("low").alias("root")), F.struct(F.col("root").alias("id"), F.col("low").alias("root")))).alias("e"))
-        after = small.select("e.id", "e.root").where("id > root").distinct().checkpoint()
-        mark = [F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))]
-        if after.agg(*mark).first() == edges.agg(*mark).first():
-            return after
-        edges = after
+        edges = small.select("e.id", "e.root").where("id > root").distinct().checkpoint()
+    return edges
 
 
 def hopeful(links: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -120,7 +125,7 @@ def hopeful(links: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                a, b = (np.frombuffer(b"".join(batch[c]), dtype="<u2").reshape(-1, BINS) for c in ("bins_a", "bins"))
+                a, b = (np.frombuffer(b"".join(batch[c]), dtype=np.uint8).reshape(-1, BINS) for c in ("bins_a", "bins"))
                 yield batch.loc[(a == b).mean(axis=1) >= HOPEFUL * percent / 75, ["a", "b"]]
 
     return both.select("a", "b", "bins_a", "bins").mapInPandas(run, "a bigint, b bigint")
@@ -146,17 +151,19 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     hubs = placed.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("bucket", "hub")
     shared = placed.join(hubs, "bucket").select("bucket", "doc_id", "hub").checkpoint()
     stars = shared.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    sure = confirm(docs, hopeful(stars, sketches, percent), percent).checkpoint()
+    sure = confirm(docs, hopeful(stars, sketches, percent), percent)
     roots = components(sure).select(F.col("id").alias("of"), "root")
+    rooted_links = roots.select(F.col("root").alias("a"), F.col("of").alias("b"))
 
     rooted = shared.join(roots, F.col("doc_id") == F.col("of"), "left").select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    split = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    split = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket", "low")
     open_ = rooted.join(split, "bucket").checkpoint()
     drawn = open_.withColumn("turn", F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "doc_id")))).where(F.col("turn") <= HUBS)
     further = drawn.select("bucket", F.col("doc_id").alias("hub"), F.col("root").alias("hub_root"))
-    more = open_.join(further, "bucket").where("root != hub_root").select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct()
+    outside = open_.where("root != low").select("bucket", "doc_id", "root")
+    more = outside.join(further, "bucket").where("root != hub_root").select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct()
     late = confirm(docs, hopeful(more, sketches, percent), percent)
-    final = components(sure.unionAll(late)).select(F.col("id").alias("of"), "root")
+    final = components(rooted_links.unionAll(late)).select(F.col("id").alias("of"), "root")
 
     rooted = members.join(final, F.col("first_id") == F.col("of"), "left").select(F.col("doc_id").alias("member"), F.coalesce("root", "first_id").alias("component"))
     return profiles.join(rooted, F.col("doc_id") == F.col("member"), "left").select(
