@@ -7,7 +7,7 @@ interval.
 
 Most windows are unique, and sending all of them through a shuffle would cost
 several times the input. Each document therefore first sends anchors: of every
-eleven neighbouring ten-word hashes, the smallest. Two equal windows hold the
+fifteen neighbouring six-word hashes, the smallest. Two equal windows hold the
 same anchor, so only windows with an anchor that occurs twice can repeat, and only
 those are counted. No repeat is lost by this.
 """
@@ -32,7 +32,7 @@ def anchors(hashed: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
 
     Each stretch of ``window`` words holds at least one anchor, at the same place in every equal stretch.
     """
-    size = max(1, window // 2)
+    size = max(1, window // 3)
     grams = hash_windows(hashed, size)
     span = window - size + 1
     if len(grams) < span:
@@ -56,12 +56,12 @@ def merge_windows(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
 
 
 def find_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Windows that may repeat, as ``doc_id, start, stop, key``.
+    """Windows that may repeat, as ``doc_id, start, stop, settled, key``.
 
     ``texts`` has ``doc_id, text`` and the document's ``repeated`` anchors. Where
     documents of one batch share a window, only its earliest place stays open
-    and keeps its key; the later ones are settled as repeats and come merged, without a
-    key. A passage that many documents share thus reaches the count once per batch.
+    with its hash as the key; the later ones are settled as repeats and come merged, with the
+    document as the key. A passage that many documents share thus reaches the count once per batch.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,7 +72,7 @@ def find_windows(texts: DataFrame, window: int) -> DataFrame:
                 at, found = anchors(hashed, window)
                 at = at[np.isin(signed(found), np.asarray(repeated, dtype=np.int64))]
                 marks = np.zeros(len(hashed) + 1, dtype=np.int64)
-                size = max(1, window // 2)
+                size = max(1, window // 3)
                 np.add.at(marks, np.maximum(at - (window - size), 0), 1)
                 np.add.at(marks, at + 1, -1)
                 candidate = np.flatnonzero(np.cumsum(marks)[: max(0, len(hashed) - window + 1)] > 0)
@@ -83,13 +83,13 @@ def find_windows(texts: DataFrame, window: int) -> DataFrame:
             order = np.lexsort((start, owner, key))
             owner, start, key = owner[order], start[order], key[order]
             later = np.r_[False, key[1:] == key[:-1]] if len(key) else np.empty(0, dtype=bool)
-            yield pd.DataFrame({"doc_id": owner[~later], "start": start[~later], "stop": start[~later] + window, "key": pd.array(key[~later], dtype="Int64")})
+            yield pd.DataFrame({"doc_id": owner[~later], "start": start[~later], "stop": start[~later] + window, "settled": False, "key": key[~later]})
             settled = pd.DataFrame({"doc_id": owner[later], "start": start[later]}).groupby("doc_id")["start"]
             merged = [(doc_id, a, b) for doc_id, group in settled for a, b in merge_windows(group.to_numpy(), window)]
             if merged:
-                yield pd.DataFrame(merged, columns=["doc_id", "start", "stop"]).assign(key=pd.array([None] * len(merged), dtype="Int64"))
+                yield pd.DataFrame(merged, columns=["doc_id", "start", "stop"]).assign(settled=True, key=lambda rows: rows["doc_id"])
 
-    return texts.mapInPandas(run, "doc_id bigint, start bigint, stop bigint, key bigint")
+    return texts.mapInPandas(run, "doc_id bigint, start bigint, stop bigint, settled boolean, key bigint")
 
 
 def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -98,14 +98,14 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = map_rows(
         texts, lambda doc_id, text: (doc_id, signed(anchors(hash_words(words(text)), window)[1])), "doc_id bigint, anchors array<bigint>"
-    )
-    places = found.select("doc_id", F.explode("anchors").alias("anchor")).checkpoint()
+    ).checkpoint()
+    places = found.select("doc_id", F.explode("anchors").alias("anchor"))
     twice = places.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = places.join(twice, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
-    windows = find_windows(texts.join(shared, "doc_id").select("doc_id", "text", "repeated"), window).checkpoint()
+    windows = find_windows(texts.join(shared, "doc_id").select("doc_id", "text", "repeated"), window)
     place = F.struct("doc_id", "start")
-    later = windows.where("key IS NOT NULL").withColumn("earliest", F.min(place).over(Window.partitionBy("key"))).where(place > F.col("earliest"))
-    removed = later.select("doc_id", "start", "stop").unionAll(windows.where("key IS NULL").select("doc_id", "start", "stop"))
+    earliest = F.min(place).over(Window.partitionBy("settled", "key"))
+    removed = windows.withColumn("earliest", earliest).where(F.col("settled") | (place > F.col("earliest")))
     return removed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
 
 
