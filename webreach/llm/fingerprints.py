@@ -34,7 +34,7 @@ def root_hash(text: Column, paragraphs: Column) -> Column:
 
 def phrase_hashes(text: Column) -> Column:
     """The distinct phrases of a text, hashed."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PHRASE), F.lit(0)), lambda p: F.xxhash64(F.rtrim(p))))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PHRASE), F.lit(0)), lambda p: F.hash(F.rtrim(p))))
 
 
 def likeness(root: Column, phrases: Column, other_root: Column, other_phrases: Column) -> Column:
@@ -81,16 +81,18 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     differs, null if the roots are equal. Ids must be unique and not null; rows
     with a null id have no place in the order and are left out.
     """
-    trees = fingerprint(docs.select("doc_id", "text"))
+    texts = docs.select("doc_id", "text")
     links = successors(docs).select(F.col("doc_id").alias("id"), "next_id", "need")
-    heads = trees.join(links, F.col("doc_id") == F.col("next_id")).select(
+    following = fingerprint(texts.join(links, F.col("doc_id") == F.col("next_id")))
+    heads = following.select(
         "id",
         "need",
         F.expr("substring(text, 1, need)").alias("head"),
         F.col("fingerprint").alias("next_fingerprint"),
         F.col("phrases").alias("next_phrases"),
     )
-    both = trees.join(heads, F.col("doc_id") == F.col("id")).select(
+    trees = fingerprint(texts.join(heads, F.col("doc_id") == F.col("id")))
+    both = trees.select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),
         *[F.col(c).alias(f"old_{c}") for c in ("paragraphs", "fingerprint", "phrases")],
