@@ -95,7 +95,7 @@ def find_windows(texts: DataFrame, window: int) -> DataFrame:
 def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """For each document with repeats, ``doc_id`` and the word intervals ``removed`` that stand earlier elsewhere."""
     shared_dir(docs.sparkSession)
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     found = map_rows(
         texts, lambda doc_id, text: (doc_id, signed(anchors(hash_words(words(text)), window)[1])), "doc_id bigint, anchors array<bigint>"
     ).checkpoint()
@@ -129,7 +129,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     text has no words. Ids are unique; rows with a null id are kept as they are.
     """
     removed = repeated_intervals(docs, window).withColumnRenamed("doc_id", "of")
-    both = docs.select("doc_id", "text").join(removed, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "removed")
+    texts = docs.select("doc_id", "text")
+    both = texts.where("doc_id IS NOT NULL").join(removed, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "removed")
+    both = both.unionByName(texts.where("doc_id IS NULL"), allowMissingColumns=True)
 
     def cut(doc_id: int | None, text: str | None, intervals: list | None) -> tuple:
         tokens = words(text)
