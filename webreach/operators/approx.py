@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LG_K = 12
+#: Relative standard error of batch estimates.
+ERROR = 0.02
 
 
 def user_sketch(uid: Column, lg_k: int = LG_K) -> Column:
@@ -26,18 +28,11 @@ def estimate(sketch: Column) -> Column:
     return F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("bigint")
 
 
-def approx_users(visits: DataFrame, by: Sequence[str], lg_k: int = LG_K) -> DataFrame:
-    """Estimated distinct ``uid`` per group, as ``users_approx``."""
-    return (
-        visits.where(F.col("uid").isNotNull())
-        .groupBy(*by)
-        .agg(user_sketch(F.col("uid"), lg_k).alias("_sketch"))
-        .select(*by, estimate(F.col("_sketch")).alias("users_approx"))
-    )
-
+def approx_users(visits: DataFrame, by: Sequence[str], error: float = ERROR) -> DataFrame:
+    """Estimated distinct ``uid`` per group, as ``users_approx``.
 
-def merge_sketches(sketches: DataFrame, by: Sequence[str], column: str = "sketch") -> DataFrame:
-    """Merge partial sketches per group and estimate, as ``users_approx``."""
-    return sketches.groupBy(*by).agg(F.hll_union_agg(column, True).alias("_merged")).select(
-        *by, estimate(F.col("_merged")).alias("users_approx")
+    The estimate depends on the set of ids alone, not on their order, repeats or partitions.
+    """
+    return visits.where(F.col("uid").isNotNull()).groupBy(*by).agg(
+        F.greatest(F.approx_count_distinct("uid", error), F.lit(1)).cast("bigint").alias("users_approx")
     )

@@ -99,5 +99,5 @@ def host_case_variants(actions: DataFrame) -> DataFrame:
         .select("host", "uid")
         .distinct()
     )
-    norm = F.regexp_replace(ascii_lower(F.col("host")), r"(?d)\.+$", "")
+    norm = F.rtrim(ascii_lower(F.col("host")), F.lit("."))
     return _variants(hosts, "host", norm, "norm_host", F.count_distinct("uid"), "users")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,11 @@ def hourly_host_users(spark: SparkSession, tables: str, days: int = DAYS, as_of:
     return counting.hourly_host_users(actions_table(spark, tables), days, as_of)
 
 
+def default_store(spark: SparkSession, tables: str) -> str:
+    """The store's folder for one folder of tables, so that logs of different origin never mix."""
+    return f"{job_dir(spark, 'daily_user_sets')}/{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def daily_user_sets(
     spark: SparkSession, tables: str, days: Sequence[dt.date] = DEFAULT_LOAD_DAYS, store: str | None = None
 ) -> DataFrame:
@@ -37,9 +43,9 @@ def daily_user_sets(
 
     Loading a day replaces exactly that day's rows; other days are untouched.
     The store defaults to a folder under the session's shared checkpoint
-    folder. Returns the stored table after loading.
+    folder, one for each folder of tables. Returns the stored table after loading.
     """
-    store = store or job_dir(spark, "daily_user_sets")
+    store = store or default_store(spark, tables)
     history.write_daily_sets(history.daily_visit_sets(actions_table(spark, tables), days), store)
     return spark.read.parquet(store).select(*history.DAILY_SET_COLUMNS)
 

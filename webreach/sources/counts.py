@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def _stripped(key: Column) -> Column:
-    return F.regexp_replace(key, r"(?d),+$", "")
+    return F.rtrim(key, F.lit(","))
 
 
 def _comma_count(text: Column) -> Column:
