@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+
+import pytest
 
 from compare import data_dir, spark_rows
 from webreach.plans import history, report
@@ -27,6 +30,41 @@ def test_window_counts_from_sets_equal_counts_from_log(spark, out):
     assert spark_rows(got) == spark_rows(report.collect_host_counts(spark, folder, 7, "2026-03-20"))
 
 
+def test_reloading_a_day_without_visits_clears_it(spark, out):
+    folder, day = data_dir("sf0.01"), dt.date(2026, 3, 5)
+    loaded = history.daily_user_sets(spark, folder, [day, dt.date(2026, 3, 6)], f"{out}/sets")
+    assert loaded.where("day = '2026-03-05'").count()
+    # The same log, made up to have lost one day.
+    actions = spark.read.parquet(f"{folder}/user_actions.parquet").where("date(ts) != '2026-03-05'")
+    actions.write.parquet(f"{out}/user_actions.parquet")
+    again = history.daily_user_sets(spark, out, [day], f"{out}/sets")
+    assert {row.day for row in again.select("day").distinct().collect()} == {dt.date(2026, 3, 6)}
+
+
+def test_window_with_an_unloaded_day_is_refused(spark, out):
+    days = [dt.date(2026, 3, 5), dt.date(2026, 3, 6)]
+    with pytest.raises(ValueError, match="2026-03-04"):
+        history.window_counts_from_daily_sets(spark, data_dir("sf0.01"), 3, "2026-03-07", f"{out}/sets", days)
+
+
+def test_folders_of_tables_have_stores_of_their_own(spark):
+    assert history.default_store(spark, "/logs/a") != history.default_store(spark, "/logs/b")
+
+
+def test_backfill_without_ranked_hosts_is_empty_and_done(spark, out):
+    folder, first = data_dir("sf0.01"), "2026-03-10 00:00:00"
+    for _ in range(2):
+        assert history.backfill_daily_rankings(spark, folder, 5, 1, 10**9, first, first, out=f"{out}/none").count() == 0
+    assert len(glob.glob(f"{out}/none/day=*/*.parquet")) == 1
+
+
+def test_days_are_written_in_few_files(spark, out):
+    actions = spark.read.parquet(f"{data_dir('sf0.01')}/user_actions.parquet").repartition(16)
+    actions.write.parquet(f"{out}/user_actions.parquet")
+    history.daily_user_sets(spark, out, store=f"{out}/sets")
+    assert len(glob.glob(f"{out}/sets/day=*/*.parquet")) <= 2 * len(history.DEFAULT_LOAD_DAYS)
+
+
 def test_backfill_matches_separate_runs_and_resumes(spark, out):
     folder = data_dir("sf0.01")
     first, last = "2026-03-10 00:00:00", "2026-03-14 00:00:00"

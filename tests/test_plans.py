@@ -33,10 +33,19 @@ def test_report_limits_each_nation_before_the_shuffle(spark):
 
 def test_full_ranking_splits_large_nations_by_range(spark):
     text = plan(report.rank_hosts(spark, data_dir("sf0.01")))
-    assert "rangepartitioning" in text
-    # Rows are numbered within (range partition, nation); only the small
-    # per-partition size summary is windowed by nation alone.
-    assert re.search(r"row_number\(\) windowspecdefinition\(_range_part#\d+, nation#\d+", text)
+    # Rows are numbered within (range slice, nation); only the small summary of
+    # slice sizes is windowed by nation alone.
+    assert re.search(r"row_number\(\) windowspecdefinition\(_range_slice#\d+, nation#\d+", text)
+
+
+def test_plan_does_not_depend_on_the_number_of_files(spark, out):
+    actions = spark.read.parquet(f"{data_dir('sf0.01')}/user_actions.parquet")
+    actions.repartition(24).write.parquet(f"{out}/user_actions.parquet")
+
+    def steps(folder):
+        return re.findall(r"^\(\d+\) (\w+)", plan(report.collect_host_counts(spark, folder)), re.M)
+
+    assert steps(out) == steps(data_dir("sf0.01"))
 
 
 def test_key_range_scan_is_pushed_down(spark):

@@ -5,10 +5,14 @@ The session runs in a non-UTC time zone on purpose: results must not depend on i
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from compare import data_dir, diff, duckdb_rows, spark_rows
 from webreach.plans import (
+    audience,
+    audience_sql,
     cells,
     cells_sql,
     compat,
@@ -52,6 +56,10 @@ CASES = [
     (saved.rank_saved_counts, saved_sql.SAVED_COUNTS_RANKING),
     (saved.ranked_nations_from_saved_counts, saved_sql.SAVED_COUNTS_NATIONS),
     (saved.export_count_records, saved_sql.COUNT_RECORD_LINES),
+    (saved.report_through_saved_counts, saved_sql.REPORT_THROUGH_SAVED_COUNTS),
+    (audience.likely_agents, audience_sql.LIKELY_AGENTS),
+    (audience.audience_turnover, audience_sql.AUDIENCE_TURNOVER),
+    (audience.reconcile_saved_counts, audience_sql.RECONCILED_COUNTS),
     (quality.validate_actions, quality_sql.VALIDATED_ACTIONS),
     (quality.dedupe_actions, quality_sql.DEDUPED_ACTIONS),
     (quality.late_actions, quality_sql.LATE_ACTIONS),
@@ -72,6 +80,7 @@ CASES = [
     (streams.stream_ingest_actions, streams_sql.CLEAN_ACTIONS),
     (streams.stream_daily_host_users, streams_sql.DAILY_STREAM_COUNTS),
     (streams.stream_daily_top_hosts, streams_sql.DAILY_STREAM_TOP_HOSTS),
+    (streams.stream_daily_ranked_nations, streams_sql.DAILY_STREAM_NATIONS),
     (streams.stream_late_rows, streams_sql.LATE_STREAM_ROWS),
     (streams.stream_malformed_urls, streams_sql.MALFORMED_STREAM_ROWS),
     (streams.stream_hourly_nation_users, streams_sql.HOURLY_NATION_USERS),
@@ -87,3 +96,36 @@ def test_job_matches_reference_sql(spark, job, sql, scale):
     assert result.columns == columns
     got = spark_rows(result)
     assert got == expected, diff(got, expected)
+
+
+#: Rankings that stay empty on small tables at the default threshold of 1000 users.
+RANKED = [
+    (report.top_hosts_report, report_sql.TOP_HOSTS_REPORT),
+    (report.ranked_nations, report_sql.RANKED_NATIONS),
+    (report.ranking_text_lines, report_sql.RANKING_TEXT_LINES),
+    (report.ties_at_cut, report_sql.TIES_AT_CUT),
+    (report.global_top_hosts, report_sql.GLOBAL_TOP_HOSTS),
+    (report.multi_window_top_hosts, report_sql.MULTI_WINDOW_TOP_HOSTS),
+    (report.host_share_of_nation, report_sql.HOST_SHARE_OF_NATION),
+    (report.rank_movers, report_sql.RANK_MOVERS),
+    (compat.top_hosts_compatible, compat_sql.COMPATIBLE_TOP_HOSTS),
+    (cells.top_hosts_from_cells, None),
+]
+
+
+@pytest.mark.parametrize("job,sql", RANKED, ids=[job.__name__ for job, _ in RANKED])
+def test_ranking_matches_reference_sql_at_a_low_threshold(spark, job, sql):
+    folder = data_dir("sf0.01")
+    got = spark_rows(job(spark, folder, top_n=5, threshold=2))
+    assert got
+    if sql is None:
+        actions = cells.collect_host_counts_from_cells(spark, folder).where("host != '' AND users > 2").collect()
+        best = {}
+        for row in sorted(actions, key=lambda r: (-r.users, r.host)):
+            best.setdefault(row.nation, []).append(row)
+        expected = {(n, r.host, r.users, i) for n, rows in best.items() for i, r in enumerate(rows[:5], start=1)}
+        assert set(got) == expected
+        return
+    lowered = re.sub(r"rank (<=|=|>) 100\b", r"rank \1 5", re.sub(r"users > 1000\b", "users > 2", sql))
+    expected = duckdb_rows(lowered, folder)[1]
+    assert got == expected, diff(got, expected)

@@ -8,12 +8,14 @@ repeat rows.
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir, diff, duckdb_rows, spark_rows
-from webreach.plans import streams, streams_sql
+from webreach.plans import cells, streams, streams_sql
 
 PARTS = 5
 
@@ -70,16 +72,40 @@ def test_restart_resumes_without_loss_or_repeats(spark, split_log, tmp_path):
     assert spark_rows(daily) == duckdb_rows(streams_sql.DAILY_STREAM_COUNTS, source)[1]
 
 
-def test_closed_days_are_emitted_once_with_final_counts(spark, split_log, out):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_closed_days_hold_the_final_counts_in_any_order(spark, split_log, tmp_path, backwards):
     folder, _ = split_log
-    final = streams.stream_daily_host_users(spark, folder, root=out, max_files_per_trigger=1)
-    closed = spark.read.parquet(f"{out}/closed")
-    days = [r[0] for r in closed.select("day").distinct().collect()]
-    assert days, "some days close while the log is read"
-    per_batch = closed.groupBy("day").agg({"batch": "max"}).collect()
-    assert all(closed.where(closed.day == r[0]).select("batch").distinct().count() == 1 for r in per_batch)
-    final_closed = final.where(final.day.isin(days))
-    assert spark_rows(closed.select("day", "nation", "host", "users")) == spark_rows(final_closed)
+    table = tmp_path / "log" / "user_actions.parquet"
+    table.mkdir(parents=True)
+    for i in range(PARTS):
+        part = table / f"part-{i}.parquet"
+        shutil.copy(os.path.join(folder, "user_actions.parquet", part.name), part)
+        # Files are read from the oldest to the newest.
+        os.utime(part, (1_700_000_000 + (-i if backwards else i) * 60,) * 2)
+    root = str(tmp_path / "job")
+    final = streams.stream_daily_top_hosts(spark, str(tmp_path / "log"), threshold=2, root=root, max_files_per_trigger=1)
+    ranking, nations = spark.read.parquet(f"{root}/ranking"), spark.read.parquet(f"{root}/nations")
+    days = [row.day for row in spark.read.parquet(f"{root}/closed").select("day").distinct().collect()]
+    assert len(days) > 20
+    expected = spark_rows(final.where(final.day.isin(days)))
+    assert spark_rows(ranking.select(*final.columns)) == expected
+    assert spark_rows(nations.select("day", "nation")).keys() == {(row[0], row[1]) for row in expected}
+
+
+def test_cells_arriving_in_any_order_merge_to_the_action_table(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    source, cells_dir = spark.read.parquet(f"{folder}/action_cells.parquet"), tmp_path / "action_cells.parquet"
+    shuffled = source.orderBy(F.xxhash64("row_key", "qualifier", "version"))
+    shuffled.repartition(4, F.xxhash64("row_key", "qualifier", "version")).write.parquet(str(tmp_path / "all"))
+    parts = sorted((tmp_path / "all").glob("*.parquet"))
+    assert len(parts) == 4
+    cells_dir.mkdir()
+    root = str(tmp_path / "job")
+    for group in (parts[:2], parts[2:]):
+        for part in group:
+            os.link(part, cells_dir / part.name)
+        merged = streams.stream_cells_to_actions(spark, str(tmp_path), root=root, max_files_per_trigger=1)
+    assert spark_rows(merged) == spark_rows(cells.cells_to_actions(spark, folder))
 
 
 def test_approximate_daily_counts_are_within_bounds(spark, split_log, out):

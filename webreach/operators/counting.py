@@ -103,16 +103,13 @@ def nation_user_counts(actions: DataFrame, days: int, as_of: str | dt.datetime |
 
 
 def multi_nation_users(actions: DataFrame, days: int, as_of: str | dt.datetime | None) -> DataFrame:
-    """Users logged under two or more nations in the window, one row per (uid, nation).
+    """Users counted under two or more nations in the window, one row per (uid, nation).
 
     Rows are first reduced to visits per (uid, nation); the nation count per
     user is then taken over those few rows, so a user with millions of
     visits is still spread over many tasks by the first aggregation.
     """
-    rows = scan_lookback(actions, days, as_of).where(F.col("nation").isNotNull())
-    per_nation = rows.groupBy("uid", without_commas(F.col("nation")).alias("nation")).agg(
-        F.count(F.lit(1)).alias("visits")
-    )
+    per_nation = window_visits(actions, days, as_of).groupBy("uid", "nation").agg(F.count(F.lit(1)).alias("visits"))
     per_user = per_nation.groupBy("uid").agg(F.count(F.lit(1)).alias("n_nations")).where(F.col("n_nations") >= 2)
     return per_nation.join(per_user, "uid").select("uid", "nation", "visits", "n_nations")
 

@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webreach.functions.timebounds import DAY, day_start, in_window, ntz_literal, require_midnight
 from webreach.operators import counting, ranking
+from webreach.sources.tables import read_written
 
 DAILY_SET_COLUMNS = ["day", "nation", "host", "uid"]
+DAILY_SET_SCHEMA = "nation string, host string, uid string, day date"
 
 
 def daily_visit_sets(actions: DataFrame, days: Sequence[dt.date]) -> DataFrame:
@@ -33,20 +35,47 @@ def daily_visit_sets(actions: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     return visits.where(wanted).select(*DAILY_SET_COLUMNS).distinct()
 
 
-def write_daily_sets(sets: DataFrame, store: str) -> None:
-    """Upsert whole days into the store: the loaded days are replaced, others kept.
+def write_days(rows: DataFrame, path: str, marks: DataFrame | None = None) -> None:
+    """Replace whole days of a table laid out by ``day``, and keep its other days.
 
     Dynamic partition overwrite replaces a day's folder only once its new
-    files are committed, so a stopped run never leaves a partial day.
+    files are committed, so a stopped run never leaves a partial day. ``marks``
+    adds one row for each day that was worked on, with its other columns null: a
+    day without results then replaces its old rows too, and counts as done.
+    Rows are dealt by day first, so a day is written in few files, and adaptive
+    execution splits busy days.
     """
+    if marks is not None:
+        rows = rows.unionByName(marks, allowMissingColumns=True)
     (
-        sets.write.mode("overwrite")
+        rows.hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
-        .parquet(store)
+        .parquet(path)
     )
 
 
+def write_daily_sets(sets: DataFrame, days: Sequence[dt.date], store: str) -> None:
+    """Upsert whole days into the store: ``days`` are replaced, others kept."""
+    write_days(sets, store, sets.sparkSession.createDataFrame([(day,) for day in sorted(set(days))], "day date"))
+
+
+def stored_sets(spark: SparkSession, store: str) -> DataFrame:
+    """The distinct visits of every stored day."""
+    return read_written(spark, store, DAILY_SET_SCHEMA).where("host IS NOT NULL").select(*DAILY_SET_COLUMNS)
+
+
+def require_loaded(spark: SparkSession, store: str, days: int, as_of: str | dt.datetime) -> None:
+    """Raise if a day of the window has never been loaded into the store."""
+    end = require_midnight(as_of).date()
+    window = {end - dt.timedelta(days=i + 1) for i in range(days)}
+    marks = read_written(spark, store, DAILY_SET_SCHEMA).where("host IS NULL").select("day").distinct()
+    missing = window - {row.day for row in marks.collect()}
+    if missing:
+        raise ValueError(f"{len(missing)} days of the window are not loaded, the first is {min(missing)}")
+
+
 def window_counts_from_sets(sets: DataFrame, days: int, as_of: str | dt.datetime) -> DataFrame:
     """Distinct users per (nation, host) over stored days in [as_of - days, as_of).
 

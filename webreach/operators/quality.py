@@ -31,12 +31,14 @@ def validate_actions(actions: DataFrame) -> DataFrame:
     """Every row with ``reason``: repeat, null_nation, null_url, malformed_url or NULL.
 
     Exactly one row of each distinct row (all columns equal, NULLs equal) is
-    not a repeat. Rows get a per-run id; the kept id of each distinct row is the
-    smallest one (a partial aggregation, so copies combine map-side), and the
-    rows are labelled by joining on the id, which spreads evenly however many
-    copies a row has.
+    not a repeat. A row is known by its file and its place in it, so ``actions``
+    must come straight from files. The first place of each distinct row is kept
+    (a partial aggregation, so copies combine map-side), and the rows are
+    labelled by joining on the place, which spreads evenly however many copies
+    a row has.
     """
-    rows = actions.select(*ACTION_COLUMNS).withColumn("_rid", F.monotonically_increasing_id())
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = actions.select(*ACTION_COLUMNS, place.alias("_rid"))
     keepers = rows.groupBy(*ACTION_COLUMNS).agg(F.min("_rid").alias("_rid")).select("_rid", F.lit(True).alias("_keep"))
     labelled = rows.join(keepers, "_rid", "left")
     reason = F.when(F.col("_keep").isNull(), F.lit("repeat")).otherwise(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from webreach.functions.timebounds import DEFAULT_AS_OF
 from webreach.operators import counting, ranking
+from webreach.operators.history import write_days
 from webreach.plans.report import DAYS, THRESHOLD, TOP_N, AsOf
 from webreach.sources.tables import read_table
 from webreach.sinks.files import write_counts, write_quarantine, write_report
@@ -19,12 +20,7 @@ from webreach.sources import cells as cell_source
 
 
 def cells_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The cell export, spread by row key when its files give few splits.
-
-    Spreading by row key also clusters each key's cells, so the per-key
-    pivot needs no further shuffle.
-    """
-    return read_table(spark, tables, "action_cells", spread_by=["row_key"])
+    return read_table(spark, tables, "action_cells")
 
 
 def scan_key_range(spark: SparkSession, tables: str, days: int = DAYS, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -70,13 +66,7 @@ def cells_to_actions(
         write_quarantine(cell_source.short_row_keys(cells), quarantine)
     if out is None:
         return actions
-    (
-        actions.withColumn("day", F.to_date("ts"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(out)
-    )
+    write_days(actions.withColumn("day", F.to_date("ts")), out)
     return spark.read.parquet(out).select("ts", "uid", "nation", "url", "logged_at")
 
 

@@ -7,11 +7,13 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webreach.functions.timebounds import DEFAULT_AS_OF
 from webreach.operators import counting, history
 from webreach.plans.report import DAYS, AsOf, actions_table
 from webreach.session import job_dir
+from webreach.sources.tables import read_written
 
 # The period the bundled log covers: every UTC day of March 2026.
 DEFAULT_LOAD_DAYS = tuple(dt.date(2026, 3, 1) + dt.timedelta(days=i) for i in range(31))
@@ -19,6 +21,7 @@ DEFAULT_LOAD_DAYS = tuple(dt.date(2026, 3, 1) + dt.timedelta(days=i) for i in ra
 DEFAULT_BACKFILL = ("2026-03-02 00:00:00", "2026-04-01 00:00:00")
 # The daily report's parameters, as in the original example run.
 DAILY_TOP_N, DAILY_DAYS, DAILY_THRESHOLD = 100, 1, 10
+RANKING_SCHEMA = "as_of timestamp_ntz, nation string, host string, users bigint, rank bigint, day date"
 
 
 def daily_host_users(spark: SparkSession, tables: str, days: int = DAYS, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -46,8 +49,8 @@ def daily_user_sets(
     folder, one for each folder of tables. Returns the stored table after loading.
     """
     store = store or default_store(spark, tables)
-    history.write_daily_sets(history.daily_visit_sets(actions_table(spark, tables), days), store)
-    return spark.read.parquet(store).select(*history.DAILY_SET_COLUMNS)
+    history.write_daily_sets(history.daily_visit_sets(actions_table(spark, tables), days), days, store)
+    return history.stored_sets(spark, store)
 
 
 def window_counts_from_daily_sets(
@@ -61,10 +64,12 @@ def window_counts_from_daily_sets(
     """Window counts from the stored daily sets instead of the raw log.
 
     The store is (re)loaded for ``load_days`` first; then only the window's
-    day folders are read.
+    day folders are read. A window with a day that was never loaded raises an error.
     """
     history.require_midnight(as_of)
+    store = store or default_store(spark, tables)
     sets = daily_user_sets(spark, tables, load_days, store)
+    history.require_loaded(spark, store, days, as_of)
     return history.window_counts_from_sets(sets, days, as_of)
 
 
@@ -81,39 +86,21 @@ def backfill_daily_rankings(
     """The daily report for every midnight of a past period, in one job.
 
     With ``out`` each day's ranking goes to its own ``as_of`` partition; a
-    restart computes only the days whose partition is missing and adds them.
+    restart computes only the days not finished before, days without ranked hosts included.
     """
     as_ofs = history.as_of_range(first, last)
     actions = actions_table(spark, tables)
     if out is None:
         return history.backfill_rankings(actions, as_ofs, top_n, days, threshold)
-    done = _written_days(spark, out)
-    todo = [a for a in as_ofs if a not in done]
-    if todo:
-        (
-            history.backfill_rankings(actions, todo, top_n, days, threshold)
-            .withColumn("day", history.F.to_date("as_of"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(out)
-        )
     wanted = [a.date() for a in as_ofs]
-    return (
-        spark.read.parquet(out)
-        .where(history.F.col("day").isin(wanted))
-        .select("as_of", "nation", "host", "users", "rank")
-    )
-
-
-def _written_days(spark: SparkSession, out: str) -> set[dt.datetime]:
-    from pyspark.errors import AnalysisException
-
-    try:
-        days = spark.read.parquet(out).select("day").distinct().collect()
-    except AnalysisException:
-        return set()
-    return {dt.datetime.combine(r["day"], dt.time()) for r in days}
+    written = read_written(spark, out, RANKING_SCHEMA).where(F.col("day").isin(wanted) & F.col("rank").isNull())
+    done = {row.day for row in written.select("day").distinct().collect()}
+    todo = [a for a in as_ofs if a.date() not in done]
+    if todo:
+        rankings = history.backfill_rankings(actions, todo, top_n, days, threshold).withColumn("day", F.to_date("as_of"))
+        history.write_days(rankings, out, spark.createDataFrame([(a.date(),) for a in todo], "day date"))
+    rows = read_written(spark, out, RANKING_SCHEMA).where(F.col("day").isin(wanted) & F.col("rank").isNotNull())
+    return rows.select("as_of", "nation", "host", "users", "rank")
 
 
 def rank_streaks(

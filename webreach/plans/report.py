@@ -29,8 +29,7 @@ THRESHOLD = 1000
 
 
 def actions_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The action log, spread over the cluster's cores when its files give few splits."""
-    return read_table(spark, tables, "user_actions", spread_by=["ts", "uid"])
+    return read_table(spark, tables, "user_actions")
 
 
 def scan_lookback(spark: SparkSession, tables: str, days: int = DAYS, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -90,11 +90,9 @@ ranked AS (
 SELECT r.nation, r.host, r.users, r.rank, a.nation_users, CAST(r.users AS DOUBLE) / a.nation_users AS share
 FROM ranked r JOIN audience a ON r.nation = a.nation"""
 
-# Users with rows under two or more nations (commas removed) in the window.
-MULTI_NATION_USERS = f"""WITH per_nation AS (
-  SELECT uid, replace(nation, ',', '') AS nation, count(*) AS visits
-  FROM user_actions WHERE nation IS NOT NULL AND {WINDOW_30_DAYS} GROUP BY 1, 2
-),
+# Users with countable visits under two or more nations in the window.
+MULTI_NATION_USERS = f"""WITH {WINDOW_VISITS},
+per_nation AS (SELECT uid, nation, count(*) AS visits FROM visits GROUP BY uid, nation),
 per_user AS (SELECT uid, count(*) AS n_nations FROM per_nation GROUP BY uid HAVING count(*) >= 2)
 SELECT p.uid, p.nation, p.visits, u.n_nations FROM per_nation p JOIN per_user u ON p.uid = u.uid"""
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from webreach.functions.timebounds import DEFAULT_AS_OF
 from webreach.operators import ranking
-from webreach.plans.report import THRESHOLD, TOP_N
-from webreach.session import table_path
-from webreach.sinks.files import export_lines, write_quarantine, write_report
+from webreach.plans.report import DAYS, THRESHOLD, TOP_N, AsOf, window_counts
+from webreach.session import job_dir, table_path
+from webreach.sinks.files import export_lines, write_counts, write_quarantine, write_report
 from webreach.sources import counts as count_source
 
 
@@ -56,3 +57,24 @@ def ranked_nations_from_saved_counts(
 def export_count_records(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Every saved record as a ``key===value`` line; files use CRLF line ends."""
     return export_lines(count_records(spark, tables), path)
+
+
+def report_through_saved_counts(
+    spark: SparkSession,
+    tables: str,
+    top_n: int = TOP_N,
+    days: int = DAYS,
+    threshold: int = ranking.DEFAULT_THRESHOLD,
+    as_of: AsOf = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The report as two jobs: one saves the window's counts, the other ranks from the saved files alone.
+
+    The counts go to ``out_dir/counts`` as SequenceFiles, the ranking lines and
+    the nation list beside them. ``out_dir`` is a new folder for each run.
+    """
+    out_dir = out_dir or job_dir(spark, "report_through_saved_counts", fresh=True)
+    write_counts(window_counts(spark, tables, days, as_of), f"{out_dir}/counts", "sequence")
+    report = ranking.top_hosts(count_source.read_counts(spark, f"{out_dir}/counts", "sequence"), top_n, threshold)
+    write_report(report, out_dir)
+    return report

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from webreach.plans.report_sql import WINDOW_COUNTS
+
 _UNPACKED = """unpacked AS (
   SELECT key, value, rtrim(key, ',') AS k FROM count_records
 )"""
@@ -20,3 +22,8 @@ FROM ({UNPACKED_COUNT_KEYS}) c WHERE users > 1000 QUALIFY rank <= 100"""
 SAVED_COUNTS_NATIONS = f"SELECT DISTINCT nation FROM ({SAVED_COUNTS_RANKING}) r"
 
 COUNT_RECORD_LINES = "SELECT key || '===' || CAST(value AS VARCHAR) AS line FROM count_records"
+
+# The window's report above one user; keys without a host do not unpack.
+REPORT_THROUGH_SAVED_COUNTS = f"""WITH {WINDOW_COUNTS}
+SELECT nation, host, users, row_number() OVER (PARTITION BY nation ORDER BY users DESC, host) AS rank
+FROM counts WHERE host <> '' AND users > 1 QUALIFY rank <= 100"""

@@ -156,6 +156,21 @@ def stream_daily_top_hosts(
     return top_n_within(candidates, top_n, ["day", "nation"]).select("day", "nation", "host", "users", "rank")
 
 
+def stream_daily_ranked_nations(
+    spark: SparkSession,
+    tables: str,
+    lateness_days: int = LATENESS_DAYS,
+    top_n: int = DAILY_TOP_N,
+    threshold: int = DAILY_THRESHOLD,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The nations with at least one ranked host on each UTC day; closed days' lists are written beside their rankings."""
+    root = _root(spark, "stream_daily_ranked_nations", root)
+    ranking = stream_daily_top_hosts(spark, tables, lateness_days, top_n, threshold, root, max_files_per_trigger)
+    return ranking.select("day", "nation").distinct()
+
+
 def stream_hourly_nation_users(
     spark: SparkSession,
     tables: str,
@@ -175,17 +190,15 @@ def stream_hourly_nation_users(
 def stream_cells_to_actions(
     spark: SparkSession, tables: str, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Continuous decode of cells into the action table, upserted by row key.
+    """Continuous decode of cells into the action table, merged by row key.
 
-    Two streams share the source: the merge by row key (update mode) and the
+    Two streams share the source: the merge by row key and the
     quarantine of keys shorter than 9 bytes (file sink).
     """
     root = _root(spark, "stream_cells_to_actions", root)
     cells = stream_table(spark, tables, "action_cells", max_files_per_trigger)
     run_available(
-        cell_stream.merged_cells(cells)
-        .writeStream.outputMode("update")
-        .foreachBatch(cell_stream.UpsertByKey(f"{root}/actions"))
+        cells.writeStream.foreachBatch(cell_stream.MergeCells(f"{root}/actions"))
         .option("checkpointLocation", f"{root}/checkpoint")
     )
     short = stream_table(spark, tables, "action_cells", max_files_per_trigger).where(F.length("row_key") < 9)

@@ -23,6 +23,8 @@ counts AS (SELECT day, nation, host, count(DISTINCT uid) AS users FROM accepted
 SELECT day, nation, host, users, row_number() OVER (PARTITION BY day, nation ORDER BY users DESC, host) AS rank
 FROM counts WHERE host <> '' AND users > 10 QUALIFY rank <= 100"""
 
+DAILY_STREAM_NATIONS = f"SELECT DISTINCT day, nation FROM ({DAILY_STREAM_TOP_HOSTS}) ranked"
+
 LATE_STREAM_ROWS = """SELECT ts, uid, nation, url, logged_at, CAST(ts AS DATE) AS day FROM user_actions
 WHERE logged_at >= CAST(ts AS DATE) + INTERVAL 3 DAY"""
 

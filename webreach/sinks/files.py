@@ -18,13 +18,18 @@ def write_counts(counts: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save the counts table for the ranking job, replacing the previous run's.
 
     ``parquet`` keeps the typed ``nation, host, users`` table; ``packed``
-    writes the interchange records (``nation,host`` key, 32-bit count), which
-    ``read_count_records`` reads back, as do SequenceFiles of the old job.
+    writes the interchange records (``nation,host`` key, 32-bit count) as a
+    table. ``sequence`` writes them as Hadoop SequenceFiles of Text keys and
+    IntWritable values, the form that older ranking jobs read. Hadoop refuses a
+    folder that exists, so each run of these takes a new one. ``read_counts``
+    reads every format back.
     """
     if fmt == "parquet":
         counts.write.mode("overwrite").parquet(path)
     elif fmt == "packed":
         pack_counts(counts).write.mode("overwrite").parquet(path)
+    elif fmt == "sequence":
+        pack_counts(counts).rdd.map(tuple).saveAsSequenceFile(path)
     else:
         raise ValueError(f"unknown counts format {fmt!r}")
 

@@ -1,31 +1,28 @@
-"""Reading named Parquet tables from a folder of tables."""
+"""Reading named Parquet tables from a folder of tables, and tables that jobs may not have written yet."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from webreach.session import table_path
 
 
-def spread_small_input(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition an input whose files give fewer splits than the cluster has cores.
+def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables, name))
 
-    A Parquet file is split by row groups, so a small table written as one
-    row group is read by one task and every step up to the first shuffle would
-    run there. Such an input is spread over ``defaultParallelism`` partitions
-    by ``keys``; an input that already has enough splits (any large table) is
-    returned unchanged, so no shuffle is added at scale. Filters and column
-    pruning still reach the scan below the repartition.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= target:
-        return df
-    return df.repartition(target, *keys)
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str, base: str | None = None) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one while nothing has been written there.
 
-def read_table(spark: SparkSession, tables: str, name: str, spread_by: Sequence[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(table_path(tables, name))
-    return spread_small_input(df, spread_by) if spread_by else df
+    Any other failure to read the table is raised. ``base`` is the table's root
+    when ``path`` names some of its partition folders only.
+    """
+    reader = spark.read.schema(schema)
+    try:
+        return (reader.option("basePath", base) if base else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,17 +1,12 @@
 """Streaming decode of wide-column cells into the typed action table.
 
 Cells of one row key may arrive in different micro-batches and in any order.
-A streaming aggregation keyed by row key keeps, per key, the newest version
-and value of the nation and URL cells (``max_by`` on the version), so a newer
-cell always wins whatever the arrival order. In update mode each batch emits
-the keys it changed with their merged values; the sink appends them per batch
-id, and the action table is the latest emitted row of each key. Keys shorter
-than 9 bytes are set aside by a separate file-sink stream.
-
-Cells may arrive in any order, so no watermark can say when a key is complete:
-the aggregation keeps one small row per event key for the life of the stream.
-Sessions built with ``webreach.session.build_session`` keep that state in
-RocksDB on executor disks, so its size is bounded by disk, not by heap.
+Each batch merges its own cells to the newest nation and URL cell of each key
+and adds them to a table laid out by the day of the key's time. Reading the
+table merges what several batches brought of one key, so a newer cell always
+wins whatever the arrival order. No state is kept between batches, and the table
+holds at most one row per key and batch. Keys shorter than 9 bytes are set aside
+by a separate file-sink stream.
 """
 
 from __future__ import annotations
@@ -23,7 +18,7 @@ from pyspark.sql import types as T
 from webreach.functions.bytes import is_full_key, key_time, key_uid, utf8_text
 from webreach.functions.timebounds import millis_to_ntz
 from webreach.sources.cells import ACTION_FAMILY, ACTION_QUALIFIERS, PAGE_ACTIONS, prefix_cells
-from webreach.streaming.common import read_batches, write_batch
+from webreach.streaming.common import read_day_batches, write_day_batch
 
 MERGED_SCHEMA = T.StructType(
     [
@@ -32,7 +27,7 @@ MERGED_SCHEMA = T.StructType(
         T.StructField("nt_version", T.LongType()),
         T.StructField("url_value", T.BinaryType()),
         T.StructField("url_version", T.LongType()),
-        T.StructField("batch", T.LongType()),
+        T.StructField("day", T.DateType()),
     ]
 )
 
@@ -51,27 +46,31 @@ def merged_cells(cells: DataFrame) -> DataFrame:
     return events.groupBy("row_key").agg(*aggs)
 
 
-class UpsertByKey:
-    """``foreachBatch`` sink appending each batch's changed keys under its batch id."""
+class MergeCells:
+    """``foreachBatch`` handler adding each batch's merged keys to their days."""
 
     def __init__(self, target: str):
         self.target = target
 
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.withColumn("batch", F.lit(int(batch_id)).cast("bigint")), self.target, batch_id)
+    def __call__(self, cells: DataFrame, batch_id: int) -> None:
+        merged = merged_cells(cells).withColumn("day", F.to_date(key_time(F.col("row_key"))))
+        write_day_batch(merged, self.target, batch_id, "day")
 
 
 def action_table(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted table: the latest merged row of each key, decoded."""
-    versions = read_batches(spark, target, MERGED_SCHEMA)
-    latest = versions.groupBy("row_key").agg(
-        F.max_by(F.struct("nt_value", "nt_version", "url_value", "url_version"), F.col("batch")).alias("m")
-    )
-    newest = F.greatest(F.col("m.nt_version"), F.col("m.url_version"))
+    """The merged table: the newest nation and URL cell of each key, decoded."""
+    parts = read_day_batches(spark, target, MERGED_SCHEMA, "day")
+    newest_cells = [
+        column
+        for q in ACTION_QUALIFIERS
+        for column in (F.max_by(f"{q}_value", f"{q}_version").alias(f"{q}_value"), F.max(f"{q}_version").alias(f"{q}_version"))
+    ]
+    latest = parts.groupBy("row_key").agg(*newest_cells)
+    newest = F.greatest("nt_version", "url_version")
     return latest.select(
         key_time(F.col("row_key")).alias("ts"),
         key_uid(F.col("row_key")).alias("uid"),
-        utf8_text(F.col("m.nt_value")).alias("nation"),
-        utf8_text(F.col("m.url_value")).alias("url"),
+        utf8_text(F.col("nt_value")).alias("nation"),
+        utf8_text(F.col("url_value")).alias("url"),
         millis_to_ntz(newest).alias("logged_at"),
     )

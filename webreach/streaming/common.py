@@ -17,13 +17,17 @@ import datetime as dt
 import os
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from webreach.session import table_path
+from webreach.sources.tables import read_written
+
+
+#: Input of one micro-batch unless a number of files is given, so that the first batch is not the whole log.
+MAX_BATCH_BYTES = "64g"
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,6 +42,8 @@ def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -72,6 +78,7 @@ def write_day_batch(df: DataFrame, root: str, batch_id: int, day_col: str) -> No
     """
     (
         df.withColumn("batch", F.lit(int(batch_id)))
+        .hint("rebalance", day_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col, "batch")
@@ -79,6 +86,15 @@ def write_day_batch(df: DataFrame, root: str, batch_id: int, day_col: str) -> No
     )
 
 
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("batch", LongType())])
+
+
+def _of_batches(rows: DataFrame, schema: StructType, before: int | None) -> DataFrame:
+    kept = rows if before is None else rows.where(F.col("batch") < F.lit(int(before)))
+    return kept.select(*schema.fieldNames())
+
+
 def read_day_batches(
     spark: SparkSession,
     root: str,
@@ -99,13 +115,7 @@ def read_day_batches(
         if not wanted:
             return spark.createDataFrame([], schema)
         path = f"{root}/{day_col}={{{','.join(wanted)}}}"
-    try:
-        df = spark.read.option("basePath", root).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col("batch") < F.lit(int(before)))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return _of_batches(read_written(spark, path, _with_batch(schema), root), schema, before)
 
 
 def read_batches(
@@ -116,10 +126,4 @@ def read_batches(
     ``schema`` gives the data columns; an empty table is returned while nothing
     has been written yet.
     """
-    try:
-        df = spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col("batch") < F.lit(int(before)))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return _of_batches(read_written(spark, root, _with_batch(schema)), schema, before)

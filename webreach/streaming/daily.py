@@ -11,7 +11,8 @@ visits that no earlier batch stored, found by an anti-join against the stored
 days that the batch touches. Accepted rows of a batch lie within L (plus one
 bucket) of their arrival, so the state read per batch is bounded by the
 lateness rather than by the history. A bucket closes once the highest arrival
-time seen passes its end plus L; its counts are then emitted once. The
+time seen passes its end plus L; its counts are then written, and written anew
+if accepted rows that were read out of order reach it later. The
 approximate variant stores a mergeable HyperLogLog sketch per group and batch
 instead of the visits, so state per group stays a few KiB.
 """
@@ -21,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +32,7 @@ from webreach.functions.timebounds import add_seconds, day_start, hour_start, nt
 from webreach.operators import ranking
 from webreach.operators.approx import LG_K, estimate
 from webreach.sources.actions import ACTION_COLUMNS
+from webreach.sources.tables import read_written
 from webreach.streaming.common import batch_folder, read_batches, read_day_batches, write_batch, write_day_batch
 
 DEFAULT_LATENESS_DAYS = 2
@@ -76,13 +77,19 @@ def nation_visits(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("nation").isNotNull()).withColumn("nation", without_commas(F.col("nation")))
 
 
+def replace_days(rows: DataFrame, root: str) -> None:
+    """Write rows by ``_day``, replacing what the table held of these days."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(root)
+
+
 class BucketCounter:
     """``foreachBatch`` handler keeping exact or sketched distinct users per bucket.
 
     Folders under ``root``: ``state`` (visits or sketches), ``buckets`` (each
     bucket's closing time, once), ``progress`` (highest arrival per batch),
-    ``closed`` (counts of closed buckets, emitted once) and ``late`` (rows that
-    missed their bucket).
+    ``closed`` (counts of closed buckets, by day) and ``late`` (rows that missed
+    their bucket). With ``top`` also ``ranking`` and ``nations``, the closed
+    days' ranked hosts and the nations that have one.
     """
 
     def __init__(
@@ -131,26 +138,27 @@ class BucketCounter:
         try:
             accepted, late = self.split(batch)
             write_batch(late.select(*ACTION_COLUMNS, self.label), self.folder("late"), batch_id)
-            visits = self.to_visits(accepted).withColumn("_day", F.to_date(self.bucketing.start(F.col(self.label))))
+            accepted = accepted.withColumn("_day", F.to_date(self.bucketing.start(F.col(self.label))))
+            days = [r[0] for r in accepted.select("_day").distinct().collect()]
+            visits = self.to_visits(accepted)
             if self.approximate:
                 new = visits.groupBy(self.label, *self.keys, "_day").agg(
                     F.hll_sketch_agg("uid", LG_K).alias("sketch")
                 )
             else:
                 distinct = visits.select(self.label, *self.keys, "uid", "_day").distinct().persist()
-                new = self._unseen(spark, distinct, batch_id)
+                new = self._unseen(spark, distinct, days, batch_id)
             write_day_batch(new, self.folder("state"), batch_id, "_day")
             if not self.approximate:
                 distinct.unpersist()
             self._record_buckets(spark, accepted, batch_id)
-            high = self._progress(spark, batch, batch_id)
-            self._close_buckets(spark, batch_id, high)
+            previous, high = self._progress(spark, batch, batch_id)
+            self._close_buckets(spark, batch_id, days, previous, high)
         finally:
             batch.unpersist()
 
-    def _unseen(self, spark, distinct: DataFrame, batch_id: int) -> DataFrame:
-        """Visits of this batch that no earlier batch stored."""
-        days = [r[0] for r in distinct.select("_day").distinct().collect()]
+    def _unseen(self, spark, distinct: DataFrame, days: list, batch_id: int) -> DataFrame:
+        """Visits of this batch, which fall on ``days``, that no earlier batch stored."""
         prior = read_day_batches(spark, self.folder("state"), self.state_schema(), "_day", days, before=batch_id)
         cols = [self.label, *self.keys, "uid"]
         cond = [distinct[c].eqNullSafe(prior[c]) for c in cols]
@@ -176,45 +184,46 @@ class BucketCounter:
             write_batch(spark.createDataFrame(fresh, self._bucket_schema()), self.folder("buckets"), batch_id)
 
     def _progress(self, spark, batch: DataFrame, batch_id: int):
-        """The highest arrival time seen up to this batch, stored as a running maximum.
+        """The highest arrival times seen before and up to this batch, stored as a running maximum.
 
         Each batch stores the maximum so far, so a batch reads only the record
         of the batch before it; all records are read only when that one is missing.
         """
         schema = T.StructType([T.StructField("high", T.TimestampNTZType())])
         folder = self.folder("progress")
-        try:
-            record = spark.read.schema(schema).parquet(batch_folder(folder, batch_id - 1)).first()
-            previous = record[0] if record else None
-        except AnalysisException:
-            previous = read_batches(spark, folder, schema, before=batch_id).agg(F.max("high")).first()[0]
+        record = read_written(spark, batch_folder(folder, batch_id - 1), schema).first()
+        if record is None:
+            record = read_batches(spark, folder, schema, before=batch_id).agg(F.max("high")).first()
+        previous = record[0]
         current = batch.agg(F.max("logged_at")).first()[0]
         high = max((v for v in (previous, current) if v is not None), default=None)
         write_batch(spark.createDataFrame([(high,)], schema), folder, batch_id)
-        return high
+        return previous, high
+
+    def _close_buckets(self, spark, batch_id: int, touched: list, previous, high) -> None:
+        """Write the counts of the days with a bucket that this batch closes or adds to after its close.
 
-    def _close_buckets(self, spark, batch_id: int, high) -> None:
+        A day's output replaces the one written before, so it equals the final
+        counts whatever the order in which rows arrive.
+        """
         if high is None:
             return
         buckets = read_batches(spark, self.folder("buckets"), self._bucket_schema(), before=batch_id + 1)
-        emitted = read_batches(spark, self.folder("closed"), self.output_schema(), before=batch_id).select(self.label)
-        closing = [
-            r[0]
-            for r in buckets.where(F.col("close") <= ntz_literal(high))
-            .select(self.label)
-            .join(emitted.distinct(), self.label, "left_anti")
-            .collect()
-        ]
-        if not closing:
+        newly = F.lit(True) if previous is None else F.col("close") > ntz_literal(previous)
+        day = F.to_date(self.bucketing.start(F.col(self.label)))
+        due = buckets.where((F.col("close") <= ntz_literal(high)) & (newly | day.isin(touched)))
+        days = [r[0] for r in due.select(day).distinct().collect()]
+        if not days:
             return
-        days = sorted({c if self.bucketing.unit == "DAY" else c.date() for c in closing})
         state = read_day_batches(spark, self.folder("state"), self.state_schema(), "_day", days, before=batch_id + 1)
-        labels = [F.lit(c) if self.bucketing.unit == "DAY" else ntz_literal(c) for c in closing]
-        state = state.where(F.col("_day").isin(days) & F.col(self.label).isin(*labels))
-        counts = self.counts(state)
-        write_batch(counts, self.folder("closed"), batch_id)
+        closed = _close(self.bucketing, F.col(self.label), self.lateness_seconds) <= ntz_literal(high)
+        counts = self.counts(state.where(closed)).withColumn("_day", day).persist()
+        replace_days(counts, self.folder("closed"))
         if self.top is not None:
-            write_batch(self.rank(counts), self.folder("ranking"), batch_id)
+            ranked = self.rank(counts)
+            replace_days(ranked, self.folder("ranking"))
+            replace_days(ranked.select(self.label, "nation", "_day").distinct(), self.folder("nations"))
+        counts.unpersist()
 
     def output_schema(self) -> T.StructType:
         measure = "users_approx" if self.approximate else "users"
