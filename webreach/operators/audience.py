@@ -24,7 +24,7 @@ def likely_agents(visits: DataFrame) -> DataFrame:
     ``full_days`` counts such days, and ``inflated`` the (nation, host) counts
     that hold one user more because of the id.
     """
-    hour = F.shiftleft(F.lit(1), F.hour("ts"))
+    hour = F.expr("shiftleft(1, hour(ts))")
     daily = visits.groupBy("uid", F.to_date("ts").alias("_day")).agg(F.bit_count(F.bit_or(hour)).alias("_hours"))
     full = daily.where(F.col("_hours") == HOURS).groupBy("uid").agg(F.count(F.lit(1)).alias("full_days"))
     groups = visits.select("uid", *GROUP).distinct().join(full, "uid")

@@ -27,7 +27,7 @@ from webreach.sources.tables import read_written
 
 
 #: Input of one micro-batch unless a number of files is given, so that the first batch is not the whole log.
-MAX_BATCH_BYTES = "64g"
+MAX_BATCH_BYTES = 64 << 30
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
