@@ -78,6 +78,17 @@ def test_mix_reaches_targets(spark):
         assert all(0 <= r.taken <= 2 * r.size for r in own)
 
 
+def test_mix_is_sorted_and_keeps_clashing_columns(spark):
+    rows = [(i, " ".join(prose(i, 30)), f"s{i % 3}", 0, "a", "b", "c") for i in range(30)] + [(None, "no id", None, 0, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars int, mix_time string, mix_words string, size string")
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == ["doc_id", "text", "source", "n_chars", "mix_words", "size", "mix_time"]
+    found = mixed.collect()
+    assert [r.mix_time for r in found] == sorted(r.mix_time for r in found)
+    assert abs(sum(len(words(r.text)) for r in found) - 1.5 * 902) <= 4
+    assert all(r.n_chars in (0, len(r.text)) for r in found)
+
+
 def test_fingerprints(spark):
     docs, texts = corpus(spark)
     rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}

@@ -100,14 +100,20 @@ def mix_report(spark: SparkSession, tables: str, repeats: int = 2) -> DataFrame:
 def mix_documents(docs: DataFrame, repeats: int = 2) -> DataFrame:
     """The mixed corpus: one row for each time a document is taken, with the documents' columns.
 
-    ``mix_time`` gives the order of the mix. The text that a source's budget
-    ends in keeps its first words, joined by blanks. Documents without words
-    are in no mix. Rows that share a ``doc_id`` are taken
-    alike.
+    The rows are sorted by ``mix_time``, which replaces a column of that name.
+    The text that a source's budget ends in keeps its first words, joined by
+    blanks, and ``n_chars`` follows it if there is one. Documents without words
+    are in no mix. Rows that share a ``doc_id`` are taken alike.
     """
     queued = queue_documents(docs, repeats=repeats).withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     taken = queued.withColumns({"mix_words": taken_in_pass(F.col("pass")), "mix_time": finish_time(F.col("pass"))}).where("mix_words > 0")
     plan = taken.dropDuplicates(["doc_id", "pass"]).select(F.col("doc_id").alias("mix_id"), "mix_words", F.col("size").alias("mix_size"), "mix_time")
-    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("mix_words").cast("int")), " ")
-    cut = F.when(F.col("mix_words") < F.col("mix_size"), first).otherwise(F.col("text"))
-    return docs.join(plan, F.col("doc_id").eqNullSafe(F.col("mix_id"))).withColumn("text", cut).select(*docs.columns, "mix_time")
+    rows = docs.select(F.col("doc_id").alias("row_id"), F.struct(*docs.columns).alias("row"))
+    is_cut = F.col("mix_words") < F.col("mix_size")
+    first = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)), 1, F.col("mix_words").cast("int")), " ")
+    columns = {name: F.col("row")[name] for name in docs.columns if name.lower() != "mix_time"}
+    columns["text"] = F.when(is_cut, first).otherwise(F.col("row.text"))
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(is_cut, F.length(first).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    mixed = rows.join(plan, F.col("row_id").eqNullSafe(F.col("mix_id")))
+    return mixed.select(*[column.alias(name) for name, column in columns.items()], "mix_time").orderBy("mix_time", "doc_id")
