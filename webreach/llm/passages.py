@@ -6,9 +6,9 @@ Repeated windows of a document that touch or overlap merge into one removal
 interval.
 
 Most windows are unique, and sending all of them through a shuffle would cost
-several times the input. Each document therefore first sends anchors: of every
-fifteen neighbouring six-word hashes, the smallest. Two equal windows hold the
-same anchor, so only windows with an anchor that occurs twice can repeat, and only
+several times the input. Each document therefore first sends anchors: of the
+fifteen six-word hashes in a window, the smallest. Two equal windows have the
+same anchor, so only windows whose anchor occurs twice can repeat, and only
 those are counted. No repeat is lost by this.
 """
 
@@ -28,20 +28,23 @@ WINDOW = 20
 
 
 def anchors(hashed: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of a text's anchors, for windows of ``window`` words.
-
-    Each stretch of ``window`` words holds at least one anchor, at the same place in every equal stretch.
-    """
+    """Position and hash of the anchor of every window of ``window`` words. Equal windows have equal anchors."""
     size = max(1, window // 3)
     grams = hash_windows(hashed, size)
     span = window - size + 1
     if len(grams) < span:
         return np.empty(0, dtype=np.int64), grams[:0]
     near = np.lib.stride_tricks.sliding_window_view(grams, span)
-    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+    at = near.argmin(axis=1) + np.arange(len(near))
     return at, grams[at]
 
 
+def distinct_anchors(text: str | None, window: int) -> np.ndarray:
+    """The hash at each place of a text that is the anchor of some window."""
+    at, found = anchors(hash_words(words(text)), window)
+    return signed(found[np.unique(at, return_index=True)[1]])
+
+
 def signed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64).view(np.int64)
 
@@ -56,7 +59,7 @@ def merge_windows(starts: np.ndarray, size: int) -> list[tuple[int, int]]:
 
 
 def find_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Windows that may repeat, as ``doc_id, start, stop, settled, key``.
+    """Windows that may repeat, as ``doc_id, start, length, settled, key``.
 
     ``texts`` has ``doc_id, text`` and the document's ``repeated`` anchors. Where
     documents of one batch share a window, only its earliest place stays open
@@ -69,27 +72,22 @@ def find_windows(texts: DataFrame, window: int) -> DataFrame:
             owners, starts, keys = [], [], []
             for doc_id, text, repeated in zip(batch["doc_id"], batch["text"], batch["repeated"]):
                 hashed = hash_words(words(text))
-                at, found = anchors(hashed, window)
-                at = at[np.isin(signed(found), np.asarray(repeated, dtype=np.int64))]
-                marks = np.zeros(len(hashed) + 1, dtype=np.int64)
-                size = max(1, window // 3)
-                np.add.at(marks, np.maximum(at - (window - size), 0), 1)
-                np.add.at(marks, at + 1, -1)
-                candidate = np.flatnonzero(np.cumsum(marks)[: max(0, len(hashed) - window + 1)] > 0)
+                candidate = np.flatnonzero(np.isin(signed(anchors(hashed, window)[1]), np.asarray(repeated, dtype=np.int64)))
                 owners.append(np.full(len(candidate), doc_id, dtype=np.int64))
                 starts.append(candidate)
                 keys.append(signed(hash_windows(hashed, window)[candidate]))
             owner, start, key = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (owners, starts, keys))
             order = np.lexsort((start, owner, key))
-            owner, start, key = owner[order], start[order], key[order]
-            later = np.r_[False, key[1:] == key[:-1]] if len(key) else np.empty(0, dtype=bool)
-            yield pd.DataFrame({"doc_id": owner[~later], "start": start[~later], "stop": start[~later] + window, "settled": False, "key": key[~later]})
+            again = np.r_[False, np.diff(key[order]) == 0] if len(key) else np.empty(0, dtype=bool)
+            # In the order of the texts, neighbouring rows are alike and compress well.
+            open_, later = np.sort(order[~again]), order[again]
+            yield pd.DataFrame({"doc_id": owner[open_], "start": start[open_], "length": window, "settled": False, "key": key[open_]})
             settled = pd.DataFrame({"doc_id": owner[later], "start": start[later]}).groupby("doc_id")["start"]
-            merged = [(doc_id, a, b) for doc_id, group in settled for a, b in merge_windows(group.to_numpy(), window)]
+            merged = [(doc_id, a, b - a) for doc_id, group in settled for a, b in merge_windows(group.to_numpy(), window)]
             if merged:
-                yield pd.DataFrame(merged, columns=["doc_id", "start", "stop"]).assign(settled=True, key=lambda rows: rows["doc_id"])
+                yield pd.DataFrame(merged, columns=["doc_id", "start", "length"]).assign(settled=True, key=lambda rows: rows["doc_id"])
 
-    return texts.mapInPandas(run, "doc_id bigint, start bigint, stop bigint, settled boolean, key bigint")
+    return texts.mapInPandas(run, "doc_id bigint, start bigint, length bigint, settled boolean, key bigint")
 
 
 def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -97,7 +95,7 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     found = map_rows(
-        texts, lambda doc_id, text: (doc_id, signed(anchors(hash_words(words(text)), window)[1])), "doc_id bigint, anchors array<bigint>"
+        texts, lambda doc_id, text: (doc_id, distinct_anchors(text, window)), "doc_id bigint, anchors array<bigint>"
     ).checkpoint()
     places = found.select("doc_id", F.explode("anchors").alias("anchor"))
     twice = places.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -106,7 +104,7 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     place = F.struct("doc_id", "start")
     earliest = F.min(place).over(Window.partitionBy("settled", "key"))
     removed = windows.withColumn("earliest", earliest).where(F.col("settled") | (place > F.col("earliest")))
-    return removed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
+    return removed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("removed"))
 
 
 def keep_words(tokens: list[bytes], removed: list | None) -> list[bytes]:
@@ -116,7 +114,7 @@ def keep_words(tokens: list[bytes], removed: list | None) -> list[bytes]:
     gone = np.zeros(len(tokens) + 1, dtype=np.int64)
     for interval in removed:
         gone[interval["start"]] += 1
-        gone[interval["stop"]] -= 1
+        gone[interval["start"] + interval["length"]] -= 1
     return [token for token, inside in zip(tokens, np.cumsum(gone)) if not inside]
 
 
