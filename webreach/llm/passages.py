@@ -87,7 +87,7 @@ def find_windows(texts: DataFrame, window: int) -> DataFrame:
             if merged:
                 yield pd.DataFrame(merged, columns=["doc_id", "start", "length"]).assign(settled=True, key=lambda rows: rows["doc_id"])
 
-    return texts.mapInPandas(run, "doc_id bigint, start bigint, length bigint, settled boolean, key bigint")
+    return texts.mapInPandas(run, "doc_id bigint, length bigint, settled boolean, key bigint, start bigint")
 
 
 def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -101,9 +101,8 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     twice = places.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = places.join(twice, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
     windows = find_windows(texts.join(shared, "doc_id").select("doc_id", "text", "repeated"), window)
-    place = F.struct("doc_id", "start")
-    earliest = F.min(place).over(Window.partitionBy("settled", "key"))
-    removed = windows.withColumn("earliest", earliest).where(F.col("settled") | (place > F.col("earliest")))
+    turn = F.rank().over(Window.partitionBy("settled", "key").orderBy("doc_id", "start"))
+    removed = windows.withColumn("turn", turn).where("settled OR turn > 1")
     return removed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("removed"))
 
 
