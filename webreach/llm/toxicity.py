@@ -124,7 +124,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 8000, kept: int = 1
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample)
     )
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic")
+    # ``sample`` bounds the labels, so they go to the texts and the texts stay in place.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
     found = map_rows(
         texts,
         lambda doc_id, text, toxic: (doc_id, *features(text), toxic),
