@@ -66,6 +66,19 @@ def test_near_copies_match_brute_force(spark):
     assert got == {doc_id: (len(sets[doc_id]), root[doc_id]) for doc_id in texts}
 
 
+def test_near_copies_among_many_pages_of_one_template(spark, monkeypatch):
+    """Pages just under the limit alike, of which some pairs also share a few words of their own. One hub leaves most pairs to the exact step."""
+    monkeypatch.setattr(neardup, "HUBS", 1)
+    template, pages_ = prose(1, 304), 2000
+    own = [[f"p{i}x{k}" for k in range(52)] for i in range(pages_)]
+    pairs = [(i, pages_ - 1 - i) for i in range(0, pages_ // 2, 5)]
+    for a, b in pairs:
+        own[b][:4] = own[a][:4]
+    docs = spark.createDataFrame([(i, " ".join(template + words_)) for i, words_ in enumerate(own)], "doc_id bigint, text string")
+    got = {(r.component_id, r.doc_id) for r in neardup.group_near_copies(docs).collect() if r.component_id != r.doc_id}
+    assert got == set(pairs)
+
+
 def test_mix_reaches_targets(spark):
     docs, texts = corpus(spark)
     rows = mixing.queue_documents(docs).withColumn("taken", mixing.taken_in_pass(0) + mixing.taken_in_pass(1)).collect()

@@ -11,6 +11,11 @@ rule out hopeless links, and the full sets confirm the rest. Two rounds are
 made: the first links each bucket to its smallest id. The second takes only buckets whose
 documents are still in different components, and links those outside the
 bucket's first component to further hubs.
+
+Documents of large buckets that are split even then, such as pages on one
+template, are compared exactly. Two sets can only be alike enough if they share
+one of their rarest shingles, so a join on those finds every pair left, and what
+all the pages have in common brings none together.
 """
 
 from __future__ import annotations
@@ -32,6 +37,8 @@ BINS = BANDS * ROWS
 HUBS = 8
 #: Least share of equal bins for a link to be checked on the full sets. At a similarity of 0.75, four standard deviations lie above it.
 HOPEFUL = 0.62
+#: Classes of shingles whose documents are counted together to tell rare shingles. Crowded classes cost time, not results.
+CLASSES = 1 << 22
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -131,6 +138,50 @@ def hopeful(links: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "bins_a", "bins").mapInPandas(run, "a bigint, b bigint")
 
 
+def class_sizes(texts: DataFrame) -> np.ndarray:
+    """How often shingles of each class stand in the texts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                found = np.concatenate([shingles(text) for text in batch["text"]]) % np.uint64(CLASSES)
+                of, n = np.unique(found.astype(np.int64), return_counts=True)
+                yield pd.DataFrame({"of": of, "n": n})
+
+    counted = texts.select("text").mapInPandas(run, "of bigint, n bigint").groupBy("of").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    sizes = np.ones(CLASSES, dtype=np.int64)
+    sizes[counted["of"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy(dtype=np.int64)
+    return sizes
+
+
+def rare_pairs(texts: DataFrame, percent: int) -> DataFrame:
+    """Every pair ``a, b`` of ``doc_id, root, text`` with different roots that can be ``percent`` alike.
+
+    All sets are sorted in one order, rare shingles first. If two sets are alike
+    enough, the first shingle they share stands so early in both that the rest
+    can hold the overlap needed. The smaller set needs fewer of its shingles for this.
+    """
+    sizes = texts.sparkSession.sparkContext.broadcast(class_sizes(texts))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, root, text in zip(batch["doc_id"], batch["root"], batch["text"]):
+                found = shingles(text)
+                n = len(found)
+                early = found[np.lexsort((found, sizes.value[(found % np.uint64(CLASSES)).astype(np.int64)]))][: n + 1 + -percent * n // 100]
+                place = np.arange(len(early))
+                smaller = place < n + 1 + -2 * percent * n // (100 + percent)
+                yield pd.DataFrame({"shingle": early.view(np.int64), "doc_id": doc_id, "root": root, "n": n, "rest": n - place, "smaller": smaller})
+
+    early = texts.select("doc_id", "root", "text").mapInPandas(run, "shingle bigint, doc_id bigint, root bigint, n bigint, rest bigint, smaller boolean").checkpoint()
+    a, b = early.where("smaller").alias("a"), early.alias("b")
+    fits = F.expr(
+        f"a.shingle = b.shingle AND a.root != b.root AND (a.n < b.n OR a.n = b.n AND a.doc_id < b.doc_id) AND 100 * a.n >= {percent} * b.n"
+        f" AND {100 + percent} * least(a.rest, b.rest) >= {percent} * (a.n + b.n)"
+    )
+    return a.join(b, fits).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+
+
 def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Each document's ``doc_id, n_shingles`` and ``component_id``, the smallest id that links reach.
 
@@ -165,6 +216,15 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     late = confirm(docs, hopeful(more, sketches, percent), percent)
     final = components(rooted_links.unionAll(late)).select(F.col("id").alias("of"), "root")
 
+    # Smaller buckets have had all their documents as hubs.
+    regrouped = open_.select("bucket", "doc_id").join(final, F.col("doc_id") == F.col("of"), "left").select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    large = regrouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where(F.col("n") > HUBS).where("low < high")
+    left = regrouped.join(large.select("bucket"), "bucket").select(F.col("doc_id").alias("of"), "root").distinct().checkpoint()
+    if left.head(1):
+        texts = docs.select("doc_id", "text").join(left, F.col("doc_id") == F.col("of")).select("doc_id", "root", "text").checkpoint()
+        last = confirm(texts, rare_pairs(texts, percent), percent)
+        final = components(final.select(F.col("root").alias("a"), F.col("of").alias("b")).unionAll(last)).select(F.col("id").alias("of"), "root")
+
     rooted = members.join(final, F.col("first_id") == F.col("of"), "left").select(F.col("doc_id").alias("member"), F.coalesce("root", "first_id").alias("component"))
     return profiles.join(rooted, F.col("doc_id") == F.col("member"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
