@@ -1,6 +1,6 @@
 """A training corpus from raw documents, in five stages that each filter what the one before kept.
 
-Toxic documents go first. Then lines that many documents repeat are cut down to
+Toxic documents go first. Then repeated lines are cut down to
 one place, near copies to one document, and documents that hold benchmark items
 go. The last stage mixes the sources to their target weights.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from webreach.llm.leaks import drop_leaks
 from webreach.llm.lines import remove_repeated_lines
 from webreach.llm.mixing import mix_documents
-from webreach.llm.neardup import drop_near_copies
+from webreach.llm.neardup import drop_near_copies, group_near_copies
 from webreach.llm.toxicity import drop_toxic
 from webreach.session import job_dir, table_path
 
@@ -24,8 +24,8 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep lines that many documents repeat in their first place only."""
-    return remove_repeated_lines(docs)
+    """Keep repeated lines in their first place only. Near copies stay whole, so that the next stage finds them."""
+    return remove_repeated_lines(docs, group_near_copies(docs))
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -193,6 +193,15 @@ def test_near_lines_go(spark):
     assert all("\n" not in kept[i] for i in range(1, 9))
 
 
+def test_changed_and_rare_repeats_go(spark):
+    """A line whose every copy has another number, one that two documents share, and one repeated in its own document."""
+    line, shared = prose(3, 24), " ".join(prose(4, 12))
+    own = [" ".join(prose(100 + i, 20)) for i in range(9)]
+    rows = [(i, "\n".join([own[i], " ".join([*line[:10], f"no{i}", *line[11:]])])) for i in range(7)] + [(7, f"{own[7]}\n{shared}\n{own[7]}"), (8, f"{own[8]}\n{shared}")]
+    kept = {r.doc_id: r.text for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert kept == {0: rows[0][1], **{i: own[i] for i in range(1, 9)}, 7: f"{own[7]}\n{shared}"}
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

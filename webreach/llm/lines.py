@@ -1,11 +1,10 @@
-"""Line dedup: lines that many documents repeat, also with small changes, are kept once.
+"""Line dedup: lines that stand earlier in the corpus, also with small changes, are removed.
 
-A line is frequent if at least six documents hold it. Every line within a few
-word edits of a frequent line counts as that line, and only its first place in
-the corpus stays. Copies of whole documents are not the aim here, which is why
-lines that fewer documents share are left alone.
+Every line within a few word edits of an earlier line counts as its repeat, in
+the same document or another one. Lines that near copies of whole documents
+share can be left to a later step that drops such copies.
 
-The edit join cuts each frequent line into one segment more than the edits
+The edit join cuts each distinct line into one segment more than the edits
 allowed, so at least one segment survives in any line near it. Segments are
 indexed with the line's length and their number. A line probes the index for each
 length it could match, at the few places to which the edits can have moved a
@@ -18,15 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webreach.llm.texts import hash_words, mix, words
 from webreach.session import shared_dir, table_path
 
-#: Documents that must hold a line for it to be frequent.
-MIN_DOCUMENTS = 6
-#: Most word edits between a line and a frequent line, and words that a frequent line must have for each.
+#: Most word edits between a line and an earlier line, and words that the earlier line must have for each.
 EDITS, WORDS_PER_EDIT = 2, 10
 #: Size in bits of the filter that spares most lines the join. A full filter costs time, not results.
 FILTER_BITS = 1 << 24
@@ -60,7 +58,7 @@ def within_edits(a: list, b: list, limit: int) -> bool:
 
 
 def edits_allowed(length: np.ndarray) -> np.ndarray:
-    """Word edits allowed around a frequent line of so many words."""
+    """Word edits allowed around an earlier line of so many words."""
     return np.minimum(length // WORDS_PER_EDIT, EDITS)
 
 
@@ -84,7 +82,7 @@ class LineHashes:
 
 
 def segment_keys(lines: list[list[bytes]], probe: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Line numbers and segment keys: those a frequent line is indexed by, or those that another line probes."""
+    """Line numbers and segment keys: those a line is indexed by, or those that it probes for others."""
     hashes = LineHashes(lines)
     found_lines, found_keys = [], []
     for longer in range(-EDITS, EDITS + 1) if probe else (0,):
@@ -109,26 +107,34 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
 
 
-def frequent_lines(docs: DataFrame, min_documents: int) -> DataFrame:
-    """``key`` and ``first`` place of every line that at least ``min_documents`` documents hold."""
-    once = split_lines(docs).groupBy(line_key(F.col("line")).alias("key"), "doc_id").agg(F.min("line_no").alias("line_no"))
-    seen = once.groupBy("key").agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "line_no")).alias("first"))
-    return seen.where(F.col("documents") >= min_documents).select("key", "first")
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """``key`` and ``first`` place of every line."""
+    return split_lines(docs).groupBy(line_key(F.col("line")).alias("key")).agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
 
 
-def index_lines(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The segments of the frequent lines, as ``segment, first, frequent_line``."""
-    places = frequent.select("first", F.col("first.doc_id").alias("of"))
-    text = F.element_at(F.split("text", "\n"), F.col("first.line_no") + 1)
-    lines = docs.select("doc_id", "text").join(places, F.col("doc_id") == F.col("of")).select("first.*", text.alias("line"))
+def with_line(docs: DataFrame, rows: DataFrame, place: str, name: str) -> DataFrame:
+    """The rows with the text of the line at ``place`` as ``name``."""
+    texts = docs.select(F.col("doc_id").alias("_of"), F.col("text").alias("_text"))
+    line = F.trim(F.element_at(F.split("_text", "\n"), F.col(f"{place}.line_no") + 1))
+    return rows.join(texts, F.col(f"{place}.doc_id") == F.col("_of")).select(*rows.columns, line.alias(name))
+
+
+def segments(lines: DataFrame, known: Broadcast | None = None) -> DataFrame:
+    """``segment, key, first`` for the segments of lines, or for those they probe that the filter ``known`` has."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at, keys = segment_keys([words(line) for line in batch["line"]], probe=False)
-            yield batch.iloc[at].assign(segment=keys)
+            for start in range(0, len(batch), 2048):
+                part = batch.iloc[start : start + 2048]
+                at, keys = segment_keys([words(line) for line in part["line"]], probe=known is not None)
+                if known is not None:
+                    bit = np.mod(keys, FILTER_BITS)
+                    hit = (known.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
+                    at, keys = at[hit], keys[hit]
+                yield part[["key", "doc_id", "line_no"]].iloc[at].assign(segment=keys)
 
-    keyed = lines.mapInPandas(run, "segment bigint, doc_id bigint, line_no int, line string")
-    return keyed.select("segment", F.struct("doc_id", "line_no").alias("first"), F.col("line").alias("frequent_line"))
+    keyed = lines.select("key", "first.*", "line").mapInPandas(run, "segment bigint, key bigint, doc_id bigint, line_no int")
+    return keyed.select("segment", "key", F.struct("doc_id", "line_no").alias("first"))
 
 
 def segment_filter(index: DataFrame) -> np.ndarray:
@@ -141,54 +147,54 @@ def segment_filter(index: DataFrame) -> np.ndarray:
     return table
 
 
-def near_lines(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """Lines within the allowed edits of a frequent line: their ``key`` and the ``first`` place of such a line."""
-    known = docs.sparkSession.sparkContext.broadcast(segment_filter(index))
-
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                texts = batch["text"].iloc[start : start + 256]
-                lines = list(dict.fromkeys(line.strip(" ") for text in texts for line in text.split("\n")))
-                at, keys = segment_keys([words(line) for line in lines], probe=True)
-                bit = np.mod(keys, FILTER_BITS)
-                hit = (known.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
-                yield pd.DataFrame({"segment": keys[hit], "line": np.array(lines, dtype=object)[at[hit]]})
+def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Lines within the allowed edits of an earlier line: their ``key`` and the ``first`` place of such a line."""
+    lines = with_line(docs, distinct, "first", "line").checkpoint()
+    index = segments(lines).select("segment", F.col("first").alias("earlier")).checkpoint()
+    probes = segments(lines, docs.sparkSession.sparkContext.broadcast(segment_filter(index)))
+    pairs = probes.join(index, "segment").where("earlier < first").select("key", "first", "earlier").distinct()
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             near = []
-            for line, frequent in zip(batch["line"], batch["frequent_line"]):
-                known_words = words(frequent)
-                near.append(line == frequent or within_edits(words(line), known_words, int(edits_allowed(np.int64(len(known_words))))))
-            yield batch.loc[near, ["line", "doc_id", "line_no"]]
+            for line, earlier in zip(batch["line"], batch["earlier_line"]):
+                known = words(earlier)
+                near.append(within_edits(words(line), known, int(edits_allowed(np.int64(len(known))))))
+            yield batch.loc[near, ["key", "doc_id", "line_no"]]
+
+    both = with_line(docs, with_line(docs, pairs, "first", "line"), "earlier", "earlier_line")
+    verified = both.select("key", "earlier.*", "line", "earlier_line").mapInPandas(verify, "key bigint, doc_id bigint, line_no int")
+    return verified.select("key", F.struct("doc_id", "line_no").alias("first"))
 
-    probes = docs.where("text IS NOT NULL").select("text").mapInPandas(probe, "segment bigint, line string")
-    pairs = probes.join(index, "segment").select("line", "first.*", "frequent_line").distinct()
-    verified = pairs.select("line", "doc_id", "line_no", "frequent_line").mapInPandas(verify, "line string, doc_id bigint, line_no int")
-    return verified.select(line_key(F.col("line")).alias("key"), F.struct("doc_id", "line_no").alias("first"))
 
+def repeated_lines(docs: DataFrame, copies: DataFrame | None = None) -> DataFrame:
+    """For each document with repeated lines, ``doc_id`` and their numbers from 0 as ``removed``.
 
-def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """For each document with repeated lines, ``doc_id`` and their numbers from 0 as ``removed``."""
+    ``copies`` gives documents' ``doc_id, component_id``. A line that stands first in
+    another document of the same component is then no repeat.
+    """
     shared_dir(docs.sparkSession)
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    frequent = frequent_lines(known, min_documents).checkpoint()
-    near = near_lines(known, index_lines(known, frequent).checkpoint())
-    earliest = frequent.unionAll(near).groupBy("key").agg(F.min("first").alias("first")).withColumnRenamed("key", "of")
+    distinct = distinct_lines(known).checkpoint()
+    earliest = distinct.unionAll(near_lines(known, distinct)).groupBy("key").agg(F.min("first").alias("first")).withColumnRenamed("key", "of")
     places = split_lines(known).select("doc_id", "line_no", line_key(F.col("line")).alias("key"))
     later = places.join(earliest, F.col("key") == F.col("of")).where(F.struct("doc_id", "line_no") > F.col("first"))
+    if copies is not None:
+        groups = copies.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("member")).agg(F.min("component_id").alias("component")).checkpoint()
+        own = later.join(groups, F.col("doc_id") == F.col("member")).select("doc_id", "line_no", "first", F.col("component").alias("own"))
+        later = own.join(groups, F.col("first.doc_id") == F.col("member")).where("own != component OR doc_id = first.doc_id")
     return later.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, copies: DataFrame | None = None) -> DataFrame:
     """The documents, with all their columns, without lines that stand earlier in the corpus.
 
     Places are ordered by ``doc_id`` and then by line. A document that loses all
     its lines with words is dropped, as nothing of its own is left. Null and empty texts, and
     rows with a null id, stay as they are. ``n_chars`` follows the text if there is one.
+    ``copies`` is as for ``repeated_lines``.
     """
-    removed = repeated_lines(docs, min_documents).select(F.col("doc_id").alias("_of"), F.col("removed").alias("_removed"))
+    removed = repeated_lines(docs, copies).select(F.col("doc_id").alias("_of"), F.col("removed").alias("_removed"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
     both = docs.join(removed, F.col("doc_id") == F.col("_of"), "left").withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
     both = both.where(F.col("_removed").isNull() | (F.trim(F.translate("text", "\n", "")) != ""))
