@@ -136,6 +136,18 @@ def test_main_text(spark):
     assert got == {1: "Head & line\nFirst bold text.\nSecond.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<body><div class='content has-sidebar'><article><p>One two three.</p></article><div class='sidebar'>Links</div></div></body>",
+        "<body><form><div><p>One two <span class='ad'>Buy</span>three.</p></div></form></body>",
+        "<body><form><nav>Home</nav><main><p>One two three.</p></main></form><div class='comments'><p>Far more words than the text has.</p></div></body>",
+    ],
+)
+def test_wrappers_do_not_hide_main_text(html):
+    assert pages.main_text(html, {"div.aside": 50.0, "form.aside": 50.0}) == "One two three."
+
+
 @pytest.mark.parametrize(
     ("url", "want"),
     [

@@ -26,7 +26,9 @@ from webreach.session import table_path
 #: Elements that mark the main text.
 MARKS = {"article", "main"}
 #: Elements that never hold main text, wherever they stand.
-NEVER = {"head", "title", "style", "script", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea", "iframe", "svg", "dialog", "menu"}
+NEVER = {"head", "title", "style", "script", "noscript", "template", "nav", "footer", "button", "select", "textarea", "iframe", "svg", "menu"}
+#: Elements that seldom hold main text, but can be wrapped around it.
+SELDOM = {"aside", "form", "header", "dialog"}
 #: Words in a class, id or role that name a part around the main text.
 ASIDE = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
@@ -47,15 +49,19 @@ class PageReader(HTMLParser):
     """Reads a page into ``items``: ``(tag, inside)`` for a start tag, ``(None, inside, text)`` for a block's text.
 
     ``inside`` tells whether the page marks the place as main text. Text of
-    parts that are never main text is left out.
+    parts that are never main text is left out. So is text of parts whose tag or
+    class speaks against it, unless such a part holds most of the marked text, or
+    of all text if none is marked: then it is a wrapper, and only its tag counts.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.items: list[tuple] = []
-        self._open: list[tuple[str, bool]] = []
+        self._open: list[tuple[str, bool, bool]] = []
         self._count: Counter[str] = Counter()
         self._hidden = 0
+        self._doubted: list[int] = []
+        self._doubts: dict[int, tuple[int, ...]] = {}
         self._block: list[str] = []
 
     def _inside(self) -> bool:
@@ -64,6 +70,7 @@ class PageReader(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._block).split())
         if text:
+            self._doubts[len(self.items)] = tuple(self._doubted)
             self.items.append((None, self._inside(), text))
         self._block = []
 
@@ -73,11 +80,16 @@ class PageReader(HTMLParser):
         if tag not in INLINE and tag != "br":
             self._end_block()
         names = {part for key, value in attrs if key in ("class", "id", "role") for part in (value or "").lower().replace("-", " ").replace("_", " ").split()}
-        hidden = tag in NEVER or (tag == "header" and not self._inside()) or (tag not in MARKS | {"html", "body"} and bool(names & ASIDE))
+        hidden = tag in NEVER
+        doubted = not hidden and ((tag in SELDOM and not (tag == "header" and self._inside())) or (tag not in MARKS | {"html", "body"} and bool(names & ASIDE)))
+        if doubted and tag in INLINE:
+            hidden, doubted = True, False
+        if doubted and tag not in VOID:
+            self._doubted.append(len(self.items))
         if tag not in MARKS:
-            self.items.append((tag + ".aside" * hidden, self._inside()))
+            self.items.append((tag + ".aside" * (hidden or doubted), self._inside()))
         if tag not in VOID:
-            self._open.append((tag, hidden))
+            self._open.append((tag, hidden, doubted))
             self._count[tag] += 1
             self._hidden += hidden
 
@@ -85,7 +97,10 @@ class PageReader(HTMLParser):
         if tag not in INLINE:
             self._end_block()
         while self._count[tag]:
-            last, hidden = self._open.pop()
+            last, hidden, doubted = self._open.pop()
+            if doubted:
+                self._end_block()
+                self._doubted.pop()
             self._count[last] -= 1
             self._hidden -= hidden
             if last == tag:
@@ -99,7 +114,15 @@ class PageReader(HTMLParser):
         self.feed(html or "")
         self.close()
         self._end_block()
-        return self.items
+        marked = any(self.items[i][1] for i in self._doubts)
+        sizes: Counter[int] = Counter()
+        total = 0
+        for i, parts in self._doubts.items():
+            if self.items[i][1] or not marked:
+                size = len(self.items[i][2].split())
+                total += size
+                sizes.update(dict.fromkeys(parts, size))
+        return [item for i, item in enumerate(self.items) if all(2 * sizes[part] > total for part in self._doubts.get(i, ()))]
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:
