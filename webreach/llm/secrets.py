@@ -58,7 +58,7 @@ ALLOWED = tuple(
     for pattern in (
         r"[^0-9]+",  # words, names in mixed case and paths
         r"[0-9_-]+",  # decimal numbers, telephone numbers and dates
-        r"(?:[A-Za-z]+[0-9]{0,4}[/_-]+)+[A-Za-z]*[0-9]{0,4}",  # paths and names made of words, each with a short number
+        r"[/_-]*(?:[A-Za-z]+[0-9]{0,4}[/_-]+)+[A-Za-z]*[0-9]{0,4}",  # paths and names made of words, each with a short number
         r".*(?:0123456789|abcdefghij|ABCDEFGHIJ|EXAMPLE).*",  # alphabets and documentation keys
     )
 )
