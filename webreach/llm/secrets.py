@@ -58,7 +58,7 @@ ALLOWED = tuple(
     for pattern in (
         r"[^0-9]+",  # words, names in mixed case and paths
         r"[0-9_-]+",  # decimal numbers, telephone numbers and dates
-        r"[/_-]*(?:[A-Za-z]+[0-9]{0,4}[/_-]+)+[A-Za-z]*[0-9]{0,4}",  # paths and names made of words, each with a short number
+        r"(?:[A-Za-z]*[0-9]{0,4}[/_-])+[A-Za-z]*[0-9]{0,4}",  # paths and names made of words, each with a short number
         r".*(?:0123456789|abcdefghij|ABCDEFGHIJ|EXAMPLE).*",  # alphabets and documentation keys
     )
 )
@@ -131,6 +131,10 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return map_rows(docs.select("doc_id", "text"), scan, f"doc_id bigint, spans {SPANS}")
 
 
+def of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
@@ -140,6 +144,5 @@ def secret_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, the number of secrets of each known form, a digest of their places, and all spans as text."""
     found = scan_secrets(spark.read.parquet(table_path(tables, "documents")))
     names = [name for name, *_ in FORMS]
-    counts = [F.size(F.filter("spans", lambda s, name=name: s.kind == name)).cast("bigint").alias(f"n_{name}") for name in names]
-    base = F.filter("spans", lambda s: s.kind.isin(names))
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    counts = [F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in names]
+    return found.select("doc_id", *counts, F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
