@@ -28,3 +28,16 @@ logged AS (SELECT nation, host, users AS log_users FROM counts WHERE host <> '')
 SELECT coalesce(s.nation, l.nation) AS nation, coalesce(s.host, l.host) AS host, saved_min, saved_max, log_users
 FROM saved s FULL OUTER JOIN logged l ON s.nation = l.nation AND s.host = l.host
 WHERE saved_min IS DISTINCT FROM log_users OR saved_max IS DISTINCT FROM log_users"""
+
+# Pairs of hosts with more than 10 common users.
+AUDIENCE_OVERLAP = f"""WITH {WINDOW_VISITS},
+audience AS (SELECT DISTINCT nation, host, uid FROM visits WHERE host <> ''),
+sizes AS (SELECT nation, host, count(*) AS users FROM audience GROUP BY ALL),
+pairs AS (
+  SELECT a.nation, a.host AS host_a, b.host AS host_b, count(*) AS shared
+  FROM audience a JOIN audience b ON a.nation = b.nation AND a.uid = b.uid AND a.host < b.host
+  GROUP BY ALL HAVING count(*) > 10
+)
+SELECT p.*, shared / (a.users + b.users - shared) AS similarity
+FROM pairs p JOIN sizes a ON a.nation = p.nation AND a.host = host_a
+             JOIN sizes b ON b.nation = p.nation AND b.host = host_b"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from webreach.functions.timebounds import DEFAULT_AS_OF
 from webreach.operators import counting, history
 from webreach.plans.report import DAYS, AsOf, actions_table
-from webreach.session import job_dir
+from webreach.session import tables_dir
 from webreach.sources.tables import read_written
 
 # The period the bundled log covers: every UTC day of March 2026.
@@ -36,7 +35,7 @@ def hourly_host_users(spark: SparkSession, tables: str, days: int = DAYS, as_of:
 
 def default_store(spark: SparkSession, tables: str) -> str:
     """The store's folder for one folder of tables, so that logs of different origin never mix."""
-    return f"{job_dir(spark, 'daily_user_sets')}/{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
+    return tables_dir(spark, "daily_user_sets", tables)
 
 
 def daily_user_sets(

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from webreach.functions.timebounds import DEFAULT_AS_OF, DAY, in_window, resolve_as_of, window_bounds
 from webreach.operators import counting, ranking
-from webreach.sinks.files import ranking_lines, write_counts, write_quarantine, write_report
+from webreach.session import tables_dir
+from webreach.sinks.files import ranking_lines, read_lines, write_counts, write_quarantine, write_report
 from webreach.sources.tables import read_table
 from webreach.sources.actions import scan_lookback as _scan_lookback
 from webreach.sources.counts import pack_counts
@@ -114,6 +115,26 @@ def top_hosts_report(
     return report
 
 
+def write_report_files(
+    spark: SparkSession,
+    tables: str,
+    top_n: int = TOP_N,
+    days: int = DAYS,
+    threshold: int = ranking.DEFAULT_THRESHOLD,
+    as_of: AsOf = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write the ranking and the nation list, and return every line that the files hold with its byte offset.
+
+    Both replace what the previous run left. A value with a line feed spans several lines.
+    """
+    out_dir = out_dir or tables_dir(spark, "report_files", tables)
+    write_report(top_hosts_report(spark, tables, top_n, days, threshold, as_of), out_dir)
+    outputs = {"ranking": "ranking", "nation": "nations"}
+    lines = [read_lines(spark, f"{out_dir}/{folder}").select(F.lit(name).alias("output"), "*") for name, folder in outputs.items()]
+    return lines[0].unionByName(lines[1])
+
+
 def run_report(spark: SparkSession, tables: str, argv: Sequence[str], out_dir: str, as_of: AsOf = None) -> DataFrame:
     """The command-line form: exactly three positional arguments, top_n days threshold."""
     if len(argv) != 3:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from webreach.functions.timebounds import DEFAULT_AS_OF
 from webreach.operators import ranking
 from webreach.plans.report import DAYS, THRESHOLD, TOP_N, AsOf, window_counts
-from webreach.session import job_dir, table_path
+from webreach.session import table_path, tables_dir
 from webreach.sinks.files import export_lines, write_counts, write_quarantine, write_report
 from webreach.sources import counts as count_source
 
@@ -71,9 +71,10 @@ def report_through_saved_counts(
     """The report as two jobs: one saves the window's counts, the other ranks from the saved files alone.
 
     The counts go to ``out_dir/counts`` as SequenceFiles, the ranking lines and
-    the nation list beside them. ``out_dir`` is a new folder for each run.
+    the nation list beside them. Each run replaces what the one before it left
+    there. Every folder of tables has an ``out_dir`` of its own by default.
     """
-    out_dir = out_dir or job_dir(spark, "report_through_saved_counts", fresh=True)
+    out_dir = out_dir or tables_dir(spark, "report_through_saved_counts", tables)
     write_counts(window_counts(spark, tables, days, as_of), f"{out_dir}/counts", "sequence")
     report = ranking.top_hosts(count_source.read_counts(spark, f"{out_dir}/counts", "sequence"), top_n, threshold)
     write_report(report, out_dir)

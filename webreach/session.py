@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,6 +67,11 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return "/".join(parts)
 
 
+def tables_dir(spark: SparkSession, job: str, tables: str) -> str:
+    """A job's lasting folder for one folder of tables, so that outputs of different origin never mix."""
+    return f"{job_dir(spark, job)}/{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def table_path(tables: str, name: str) -> str:
     """Path of a named Parquet table in a folder of tables."""
     return os.path.join(tables, f"{name}.parquet") if "://" not in tables else f"{tables.rstrip('/')}/{name}.parquet"

@@ -7,11 +7,12 @@ column, never CSV, so empty fields are not quoted and nothing is escaped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webreach.operators.sequence import positions
 from webreach.sources.counts import pack_counts
+from webreach.sources.runs import replace_run
 
 
 def write_counts(counts: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -21,15 +22,17 @@ def write_counts(counts: DataFrame, path: str, fmt: str = "parquet") -> None:
     writes the interchange records (``nation,host`` key, 32-bit count) as a
     table. ``sequence`` writes them as Hadoop SequenceFiles of Text keys and
     IntWritable values, the form that older ranking jobs read. Hadoop refuses a
-    folder that exists, so each run of these takes a new one. ``read_counts``
-    reads every format back.
+    folder that exists, so these go to a new folder under ``path``, which
+    replaces the previous one once it is complete; ``sources.runs.current_run``
+    names it. ``read_counts`` reads every format back.
     """
     if fmt == "parquet":
         counts.write.mode("overwrite").parquet(path)
     elif fmt == "packed":
         pack_counts(counts).write.mode("overwrite").parquet(path)
     elif fmt == "sequence":
-        pack_counts(counts).rdd.map(tuple).saveAsSequenceFile(path)
+        records = pack_counts(counts).rdd.map(tuple)
+        replace_run(counts.sparkSession, path, records.saveAsSequenceFile)
     else:
         raise ValueError(f"unknown counts format {fmt!r}")
 
@@ -76,6 +79,37 @@ def write_report(ranking: DataFrame, out_dir: str) -> None:
         kept.unpersist()
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text output with their ``line_no`` from 1 and the ``offset`` of their first byte.
+
+    The output is its data files joined in name order. Only line feeds end lines,
+    so a carriage return stays in its line. Files are read in splits, and the
+    lines and bytes of each split are summed first: a line's place is its place in
+    the split plus what the splits before it hold.
+    """
+    split = ["file", "start"]
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("at"),
+            F.col("value").alias("line"),
+            (F.octet_length("value") + 1).cast("bigint").alias("bytes"),
+        )
+    )
+    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = lines.groupBy(*split).agg(F.count(F.lit(1)).alias("_lines"), F.sum("bytes").alias("_bytes"))
+    sizes = sizes.select(*split, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_lines", "_bytes")])
+    within = Window.partitionBy(*split).orderBy("at")
+    return lines.select(
+        *split, "line", F.row_number().over(within).alias("_no"), (F.sum("bytes").over(within) - F.col("bytes")).alias("_offset")
+    ).join(sizes, split).select(
+        (F.col("_no") + F.col("_lines")).alias("line_no"), (F.col("_offset") + F.col("_bytes")).alias("offset"), "line"
+    )
+
+
 def export_lines(pairs: DataFrame, path: str | None = None, sep: str = "===") -> DataFrame:
     """``key===value`` lines for every record; written CRLF-terminated when a path is given."""
     lines = pairs.select(F.concat_ws(sep, F.col("key"), F.col("value").cast("string")).alias("line"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webreach.sources.runs import current_run
+
 
 def _stripped(key: Column) -> Column:
     return F.rtrim(key, F.lit(","))
@@ -69,11 +71,13 @@ def read_count_records(spark: SparkSession, path: str, fmt: str = "parquet") ->
     """Read every part of saved count records.
 
     ``fmt="parquet"`` reads a ``key, value`` table; ``fmt="sequence"`` reads
-    Hadoop SequenceFiles of Text keys and IntWritable values.
+    Hadoop SequenceFiles of Text keys and IntWritable values, those of the
+    last finished run if ``path`` holds runs.
     """
     if fmt == "parquet":
         return spark.read.parquet(path).select("key", F.col("value").cast("int").alias("value"))
     if fmt == "sequence":
-        rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.IntWritable")
+        folder = current_run(spark, path) or path
+        rdd = spark.sparkContext.sequenceFile(folder, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.IntWritable")
         return spark.createDataFrame(rdd, "key string, value int")
     raise ValueError(f"unknown count record format {fmt!r}")

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from webreach.session import table_path
+from webreach.session import job_dir, table_path
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -26,3 +26,10 @@ def read_written(spark: SparkSession, path: str, schema: StructType | str, base:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def keep_table(df: DataFrame, job: str) -> DataFrame:
+    """The rows written once to a new folder of the shared folder and read from there, so that later steps don't compute them again."""
+    path = job_dir(df.sparkSession, job, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
