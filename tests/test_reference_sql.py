@@ -60,6 +60,10 @@ CASES = [
     (audience.likely_agents, audience_sql.LIKELY_AGENTS),
     (audience.audience_turnover, audience_sql.AUDIENCE_TURNOVER),
     (audience.reconcile_saved_counts, audience_sql.RECONCILED_COUNTS),
+    (audience.audience_overlap, audience_sql.AUDIENCE_OVERLAP),
+    (audience.visit_sessions, audience_sql.VISIT_SESSIONS),
+    (audience.retention_cohorts, audience_sql.RETENTION_COHORTS),
+    (audience.audience_anomalies, audience_sql.AUDIENCE_ANOMALIES),
     (quality.validate_actions, quality_sql.VALIDATED_ACTIONS),
     (quality.dedupe_actions, quality_sql.DEDUPED_ACTIONS),
     (quality.late_actions, quality_sql.LATE_ACTIONS),
@@ -73,6 +77,7 @@ CASES = [
     (compat.top_hosts_compatible, compat_sql.COMPATIBLE_TOP_HOSTS),
     (history.daily_host_users, history_sql.DAILY_HOST_USERS),
     (history.hourly_host_users, history_sql.HOURLY_HOST_USERS),
+    (history.rolling_host_users, history_sql.ROLLING_HOST_USERS),
     (history.daily_user_sets, history_sql.DAILY_USER_SETS),
     (history.window_counts_from_daily_sets, report_sql.HOST_COUNTS),
     (history.backfill_daily_rankings, history_sql.BACKFILLED_DAILY_RANKINGS),

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webreach.functions.timebounds import DEFAULT_AS_OF
-from webreach.operators import counting, history
+from webreach.functions.timebounds import DAY, DEFAULT_AS_OF, in_window
+from webreach.operators import activity, counting, history
 from webreach.plans.report import DAYS, AsOf, actions_table
 from webreach.session import tables_dir
 from webreach.sources.tables import read_written
@@ -33,6 +33,15 @@ def hourly_host_users(spark: SparkSession, tables: str, days: int = DAYS, as_of:
     return counting.hourly_host_users(actions_table(spark, tables), days, as_of)
 
 
+def rolling_host_users(
+    spark: SparkSession, tables: str, days: int = DAYS, first: AsOf = DEFAULT_BACKFILL[0], last: AsOf = DEFAULT_BACKFILL[1]
+) -> DataFrame:
+    """Each host's users over the last ``days`` days as a daily series, one value for every midnight of a period."""
+    as_ofs = history.as_of_range(first, last)
+    visits = counting.to_visits(actions_table(spark, tables).where(in_window(F.col("ts"), as_ofs[0] - days * DAY, as_ofs[-1])))
+    return activity.rolling_host_users(visits, days, as_ofs[0].date(), as_ofs[-1].date())
+
+
 def default_store(spark: SparkSession, tables: str) -> str:
     """The store's folder for one folder of tables, so that logs of different origin never mix."""
     return tables_dir(spark, "daily_user_sets", tables)

@@ -45,3 +45,13 @@ ordered AS (
 )
 SELECT nation, host, CAST(len AS INTEGER) AS streak, start AS streak_start, CAST(total AS INTEGER) AS days_listed
 FROM ordered WHERE pick = 1"""
+
+# Distinct users of the 30 days before each midnight from 2 March to 1 April 2026.
+ROLLING_HOST_USERS = f"""WITH {HOSTED_ACTIONS},
+days AS (
+  SELECT DISTINCT replace(nation, ',', '') AS nation, replace(host, ',', '') AS host, uid, CAST(ts AS DATE) AS day
+  FROM hosted WHERE nation IS NOT NULL AND host IS NOT NULL
+),
+reports AS (SELECT unnest(generate_series(TIMESTAMP '2026-03-02', TIMESTAMP '2026-04-01', INTERVAL 1 DAY)) AS as_of)
+SELECT as_of, nation, host, count(DISTINCT uid) AS users
+FROM reports JOIN days ON day < as_of AND day >= as_of - INTERVAL 30 DAY GROUP BY ALL"""
