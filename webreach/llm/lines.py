@@ -17,25 +17,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webreach.llm.texts import hash_words, mix, words
-from webreach.session import shared_dir, table_path
+from webreach.session import table_path
+from webreach.sources.tables import keep_table
 
 #: Most word edits between a line and an earlier line, and words that the earlier line must have for each.
 EDITS, WORDS_PER_EDIT = 2, 10
 #: Size in bits of the filter that spares most lines the join. A full filter costs time, not results.
-FILTER_BITS = 1 << 24
+FILTER_BITS = 1 << 26
 
 _BASE = 0x9E3779B97F4A7C15
 _UNDO = np.uint64(pow(_BASE, -1, 1 << 64))
 
 
+def trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\v\f"))
+
+
 def line_key(line: Column) -> Column:
     """Identity of a line's text without the blanks around it."""
-    return F.xxhash64(F.trim(line), F.length(F.trim(line)))
+    return F.xxhash64(trimmed(line), F.length(trimmed(line)))
 
 
 def within_edits(a: list, b: list, limit: int) -> bool:
@@ -81,17 +85,17 @@ class LineHashes:
         return mix((self.sums[at + size] - self.sums[at]) * self.undo[at] + (length * 4 + number).astype(np.uint64))
 
 
-def segment_keys(lines: list[list[bytes]], probe: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Line numbers and segment keys: those a line is indexed by, or those that it probes for others."""
+def segment_keys(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line numbers and segment keys, and which keys index the line itself; by the others it probes for other lines."""
     hashes = LineHashes(lines)
-    found_lines, found_keys = [], []
-    for longer in range(-EDITS, EDITS + 1) if probe else (0,):
+    found_lines, found_keys, found_own = [], [], []
+    for longer in range(-EDITS, EDITS + 1):
         length = hashes.size - longer
         limit = edits_allowed(length)
         for number in range(EDITS + 1):
-            for shift in range(-EDITS, EDITS + 1) if probe else (0,):
+            for shift in range(-number, number + 1):
                 # Edits before the segment move it, and the edits left must make up the rest of the difference.
-                fits = (limit > 0) & (number <= limit) & (abs(longer) <= limit) & (abs(shift) <= number) & (abs(longer - shift) <= limit - number)
+                fits = (limit > 0) & (number <= limit) & (abs(longer) <= limit) & (abs(longer - shift) <= limit - number)
                 line = np.flatnonzero(fits)
                 start = number * length[line] // (limit[line] + 1)
                 size = (number + 1) * length[line] // (limit[line] + 1) - start
@@ -99,12 +103,26 @@ def segment_keys(lines: list[list[bytes]], probe: bool) -> tuple[np.ndarray, np.
                 line, start, size = line[inside], start[inside] + shift, size[inside]
                 found_lines.append(line)
                 found_keys.append(hashes.segment(line, start, size, length[line], number))
-    return np.concatenate(found_lines), np.concatenate(found_keys).view(np.int64)
+                found_own.append(np.full(len(line), longer == 0 and shift == 0))
+    return np.concatenate(found_lines), np.concatenate(found_keys).view(np.int64), np.concatenate(found_own)
+
+
+def word_marks(lines: list[list[bytes]]) -> np.ndarray:
+    """A 64-bit mark of each line, in which an edit of one word changes two bits at most: whether words of each of 64 classes are odd in number."""
+    sizes = np.array([len(line) for line in lines], dtype=np.int64)
+    bits = np.uint64(1) << (hash_words([word for line in lines for word in line]) >> np.uint64(58))
+    sums = np.r_[np.uint64(0), np.bitwise_xor.accumulate(bits)].astype(np.uint64)
+    ends = np.cumsum(sizes)
+    return (sums[ends] ^ sums[ends - sizes]).view(np.int64)
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
     """Every line with words, as ``doc_id, line_no, line``."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "")
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(trimmed(F.col("line")) != "")
+
+
+def keyed_lines(docs: DataFrame) -> DataFrame:
+    return split_lines(docs).select(line_key(F.col("line")).alias("key"), "doc_id", "line_no", "line")
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
@@ -112,34 +130,18 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     return split_lines(docs).groupBy(line_key(F.col("line")).alias("key")).agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
 
 
-def with_line(docs: DataFrame, rows: DataFrame, place: str, name: str) -> DataFrame:
-    """The rows with the text of the line at ``place`` as ``name``."""
-    texts = docs.select(F.col("doc_id").alias("_of"), F.col("text").alias("_text"))
-    line = F.trim(F.element_at(F.split("_text", "\n"), F.col(f"{place}.line_no") + 1))
-    return rows.join(texts, F.col(f"{place}.doc_id") == F.col("_of")).select(*rows.columns, line.alias(name))
+def batched_lines(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
+    """Batches with the words of their lines, each line once at its first place."""
+    for batch in batches:
+        batch = batch.sort_values(["doc_id", "line_no"]).drop_duplicates("key")
+        for start in range(0, len(batch), 2048):
+            part = batch.iloc[start : start + 2048]
+            yield part, [words(line) for line in part["line"]]
 
 
-def segments(lines: DataFrame, known: Broadcast | None = None) -> DataFrame:
-    """``segment, key, first`` for the segments of lines, or for those they probe that the filter ``known`` has."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 2048):
-                part = batch.iloc[start : start + 2048]
-                at, keys = segment_keys([words(line) for line in part["line"]], probe=known is not None)
-                if known is not None:
-                    bit = np.mod(keys, FILTER_BITS)
-                    hit = (known.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
-                    at, keys = at[hit], keys[hit]
-                yield part[["key", "doc_id", "line_no"]].iloc[at].assign(segment=keys)
-
-    keyed = lines.select("key", "first.*", "line").mapInPandas(run, "segment bigint, key bigint, doc_id bigint, line_no int")
-    return keyed.select("segment", "key", F.struct("doc_id", "line_no").alias("first"))
-
-
-def segment_filter(index: DataFrame) -> np.ndarray:
-    """A bit for each of ``FILTER_BITS`` classes of segment keys, set if the index holds a key of the class."""
-    bits = index.select(F.pmod("segment", F.lit(FILTER_BITS)).alias("bit"))
+def bit_filter(values: DataFrame) -> np.ndarray:
+    """A bit for each of ``FILTER_BITS`` classes of 64-bit numbers, set if ``values`` has a ``value`` of the class."""
+    bits = values.select(F.pmod("value", F.lit(FILTER_BITS)).alias("bit"))
     filled = bits.groupBy(F.expr("bit div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits"))
     table = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
     found = filled.toPandas()
@@ -147,42 +149,120 @@ def segment_filter(index: DataFrame) -> np.ndarray:
     return table
 
 
-def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Lines within the allowed edits of an earlier line: their ``key`` and the ``first`` place of such a line."""
-    lines = with_line(docs, distinct, "first", "line").checkpoint()
-    index = segments(lines).select("segment", F.col("first").alias("earlier")).checkpoint()
-    probes = segments(lines, docs.sparkSession.sparkContext.broadcast(segment_filter(index)))
-    pairs = probes.join(index, "segment").where("earlier < first").select("key", "first", "earlier").distinct()
+def passes(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which values are of a class that the filter has."""
+    bit = np.mod(values, FILTER_BITS)
+    return (table[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
+
+
+def shared_segments(lines: DataFrame) -> DataFrame:
+    """Lines by segments that more than one distinct line has or probes for.
+
+    Each row has the line's ``key``, first ``place`` and ``mark``, whether the
+    segment indexes the line (``own``), and the earliest line that it indexes as ``hub``.
+    """
+
+    def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, split in batched_lines(batches):
+            _, keys, own = segment_keys(split)
+            yield pd.DataFrame({"value": keys[own]})
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    spark = lines.sparkSession
+    known = spark.sparkContext.broadcast(bit_filter(lines.mapInPandas(indexed, "value bigint")))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part, split in batched_lines(batches):
+            at, keys, own = segment_keys(split)
+            hit = own | passes(keys, known.value)
+            found = part[["key", "doc_id", "line_no"]].assign(mark=word_marks(split))
+            yield found.iloc[at[hit]].assign(segment=keys[hit], own=own[hit])
+
+    rows = lines.mapInPandas(run, "segment bigint, key bigint, doc_id bigint, line_no int, mark bigint, own boolean")
+    place = F.struct("doc_id", "line_no")
+    group = Window.partitionBy("segment")
+    hub = F.min(F.when(F.col("own"), F.struct(place.alias("place"), "key", "mark"))).over(group)
+    several = F.min("key").over(group) != F.max("key").over(group)
+    found = rows.withColumn("hub", hub).withColumn("several", several).where("hub IS NOT NULL AND several")
+    return found.groupBy("segment", "key").agg(
+        F.min(place).alias("place"), F.first("mark").alias("mark"), F.bool_or("own").alias("own"), F.first("hub").alias("hub")
+    )
+
+
+def lines_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key`` and ``line`` of the lines that ``keys`` names. A filter spares most other lines the join."""
+    known = lines.sparkSession.sparkContext.broadcast(bit_filter(keys.select(F.col("key").alias("value"))))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.loc[passes(batch["key"].to_numpy(), known.value)].drop_duplicates("key")
+
+    found = lines.select("key", "line").mapInPandas(run, "key bigint, line string")
+    return found.join(keys.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
+
+
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``earlier, key, place`` whose lines are within the allowed edits. ``place`` is the earlier line's."""
+    both = pairs.join(texts, "key").withColumnRenamed("line", "later_line")
+    both = both.join(texts.select(F.col("key").alias("earlier"), "line"), "earlier")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             near = []
-            for line, earlier in zip(batch["line"], batch["earlier_line"]):
+            for earlier, later in zip(batch["line"], batch["later_line"]):
                 known = words(earlier)
-                near.append(within_edits(words(line), known, int(edits_allowed(np.int64(len(known))))))
+                near.append(within_edits(words(later), known, int(edits_allowed(np.int64(len(known))))))
             yield batch.loc[near, ["key", "doc_id", "line_no"]]
 
-    both = with_line(docs, with_line(docs, pairs, "first", "line"), "earlier", "earlier_line")
-    verified = both.select("key", "earlier.*", "line", "earlier_line").mapInPandas(verify, "key bigint, doc_id bigint, line_no int")
-    return verified.select("key", F.struct("doc_id", "line_no").alias("first"))
+    near = both.select("key", "place.*", "line", "later_line").mapInPandas(run, "key bigint, doc_id bigint, line_no int")
+    return near.select("key", F.struct("doc_id", "line_no").alias("first"))
+
+
+def near_lines(docs: DataFrame) -> DataFrame:
+    """Lines within the allowed edits of an earlier line: their ``key`` and the ``first`` place of such a line.
+
+    Every line is compared with the earliest line of each segment group first.
+    That settles lines of one template, however many there are. Only where an
+    earlier line near it could still stand in a group, a line is compared with the
+    group's others. Marks of near lines differ in a few bits, so one of as many
+    parts and one more is equal, which splits large groups.
+    """
+    lines = keyed_lines(docs)
+    shared = keep_table(shared_segments(lines), "line_dedup")
+    texts = keep_table(lines_of(lines, shared), "line_dedup")
+
+    alike = F.bit_count(F.col("mark").bitwiseXOR(F.col("hub.mark"))) <= 2 * EDITS
+    to_hubs = shared.where((F.col("hub.place") < F.col("place")) & alike)
+    first = keep_table(verified(to_hubs.select(F.col("hub.key").alias("earlier"), "key", "hub.place").distinct(), texts), "line_dedup")
+
+    best = first.groupBy("key").agg(F.min("first").alias("best"))
+    part = -(-64 // (2 * EDITS + 1))
+    parts = F.explode(F.array(*[F.struct(F.lit(k).alias("part"), F.expr(f"shiftrightunsigned(mark, {k * part}) & {(1 << part) - 1}").alias("bits")) for k in range(2 * EDITS + 1)]))
+    open_ = shared.join(best, "key", "left").withColumn("limit", F.coalesce("best", "place")).where(F.col("hub.place") < F.col("limit"))
+    later = open_.select("segment", "key", "mark", "limit", parts.alias("at")).select("segment", "key", "mark", "limit", "at.*")
+    others = shared.where(F.col("own") & (F.col("hub.key") != F.col("key")))
+    others = others.select("segment", F.col("key").alias("earlier"), "place", F.col("mark").alias("other_mark"), parts.alias("at"))
+    others = others.select("segment", "earlier", "place", "other_mark", "at.*")
+    found = later.join(others, ["segment", "part", "bits"]).where((F.col("place") < F.col("limit")) & (F.col("key") != F.col("earlier")))
+    found = found.where(F.bit_count(F.col("mark").bitwiseXOR(F.col("other_mark"))) <= 2 * EDITS)
+    return first.unionAll(verified(found.select("earlier", "key", "place").distinct(), texts))
 
 
 def repeated_lines(docs: DataFrame, copies: DataFrame | None = None) -> DataFrame:
     """For each document with repeated lines, ``doc_id`` and their numbers from 0 as ``removed``.
 
-    ``copies`` gives documents' ``doc_id, component_id``. A line that stands first in
-    another document of the same component is then no repeat.
+    ``copies`` gives the ``doc_id, component_id`` of documents in groups of copies. A
+    line that stands first in another document of the same group is then no repeat.
     """
-    shared_dir(docs.sparkSession)
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    distinct = distinct_lines(known).checkpoint()
-    earliest = distinct.unionAll(near_lines(known, distinct)).groupBy("key").agg(F.min("first").alias("first")).withColumnRenamed("key", "of")
+    earliest = distinct_lines(known).unionAll(near_lines(known)).groupBy("key").agg(F.min("first").alias("first"))
     places = split_lines(known).select("doc_id", "line_no", line_key(F.col("line")).alias("key"))
-    later = places.join(earliest, F.col("key") == F.col("of")).where(F.struct("doc_id", "line_no") > F.col("first"))
+    later = places.join(earliest, "key").where(F.struct("doc_id", "line_no") > F.col("first")).select("doc_id", "line_no", "first")
     if copies is not None:
-        groups = copies.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("member")).agg(F.min("component_id").alias("component")).checkpoint()
-        own = later.join(groups, F.col("doc_id") == F.col("member")).select("doc_id", "line_no", "first", F.col("component").alias("own"))
-        later = own.join(groups, F.col("first.doc_id") == F.col("member")).where("own != component OR doc_id = first.doc_id")
+        member, group = F.col("doc_id").alias("member"), F.min("component_id").alias("component")
+        groups = keep_table(copies.where("doc_id IS NOT NULL").groupBy(member).agg(group), "line_dedup")
+        own = later.join(groups, F.col("doc_id") == F.col("member"), "left").select("doc_id", "line_no", "first", F.col("component").alias("own"))
+        both = own.join(groups, F.col("first.doc_id") == F.col("member"), "left")
+        later = both.where("own IS NULL OR component IS NULL OR own != component OR doc_id = first.doc_id")
     return later.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
 
 
@@ -197,7 +277,7 @@ def remove_repeated_lines(docs: DataFrame, copies: DataFrame | None = None) -> D
     removed = repeated_lines(docs, copies).select(F.col("doc_id").alias("_of"), F.col("removed").alias("_removed"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
     both = docs.join(removed, F.col("doc_id") == F.col("_of"), "left").withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    both = both.where(F.col("_removed").isNull() | (F.trim(F.translate("text", "\n", "")) != ""))
+    both = both.where(F.col("_removed").isNull() | (trimmed(F.translate("text", "\n", "")) != ""))
     if "n_chars" in docs.columns:
         both = both.withColumn("n_chars", F.when(F.col("_removed").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return both.select(*docs.columns)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from webreach.llm.texts import hash_windows, hash_words, map_rows, mix, words
 from webreach.session import shared_dir, table_path
+from webreach.sources.tables import keep_table
 
 SHINGLE = 5
 BANDS, ROWS = 40, 5
@@ -231,6 +232,24 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
+def likely_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Documents in groups of likely copies, as ``doc_id, component_id``, told from their sketches alone.
+
+    Texts are read once and never shuffled. The groups suit steps that treat copies
+    with care; ``group_near_copies`` confirms every link.
+    """
+    schema = "doc_id bigint, n_shingles bigint, same string, bands array<bigint>, bins binary"
+    profiles = keep_table(map_rows(docs.select("doc_id", "text"), profile, schema).where("doc_id IS NOT NULL AND same IS NOT NULL"), "likely_copies")
+    equal = profiles.select("doc_id", "same").join(profiles.groupBy("same").agg(F.min("doc_id").alias("a")), "same").select("a", F.col("doc_id").alias("b"))
+    equal = keep_table(equal.distinct(), "likely_copies")
+    placed = profiles.select("doc_id", F.explode("bands").alias("bucket")).join(equal.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
+    hubs = placed.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("bucket", "a")
+    stars = placed.withColumnRenamed("doc_id", "b").join(hubs, "bucket").where("a != b").select("a", "b").distinct()
+    alike = hopeful(stars, profiles.dropDuplicates(["doc_id"]), percent)
+    linked = components(equal.unionAll(alike))
+    return linked.unionAll(linked.select("root", "root")).distinct().toDF("doc_id", "component_id")
+
+
 def near_copy_report(spark: SparkSession, tables: str) -> DataFrame:
     """The component of every document; the one with the smallest id is kept."""
     grouped = group_near_copies(spark.read.parquet(table_path(tables, "documents")))
