@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from webreach.llm.leaks import drop_leaks
 from webreach.llm.lines import remove_repeated_lines
 from webreach.llm.mixing import mix_documents
-from webreach.llm.neardup import drop_near_copies, group_near_copies
+from webreach.llm.neardup import drop_near_copies, likely_copies
 from webreach.llm.toxicity import drop_toxic
 from webreach.session import job_dir, table_path
 
@@ -25,7 +25,7 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep repeated lines in their first place only. Near copies stay whole, so that the next stage finds them."""
-    return remove_repeated_lines(docs, group_near_copies(docs))
+    return remove_repeated_lines(docs, likely_copies(docs))
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
