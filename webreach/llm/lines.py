@@ -28,6 +28,8 @@ from webreach.sources.tables import keep_table
 EDITS, WORDS_PER_EDIT = 2, 10
 #: Size in bits of the filter that spares most lines the join. A full filter costs time, not results.
 FILTER_BITS = 1 << 26
+#: Words of 32 bits of the filter that travel together.
+PAGE_WORDS = 1 << 14
 
 _BASE = 0x9E3779B97F4A7C15
 _UNDO = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -143,9 +145,17 @@ def bit_filter(values: DataFrame) -> np.ndarray:
     """A bit for each of ``FILTER_BITS`` classes of 64-bit numbers, set if ``values`` has a ``value`` of the class."""
     bits = values.select(F.pmod("value", F.lit(FILTER_BITS)).alias("bit"))
     filled = bits.groupBy(F.expr("bit div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits"))
+
+    def pack(page: pd.DataFrame) -> pd.DataFrame:
+        """One page of the filter as bytes, so that the driver gets no more than the filter's size."""
+        at = page["word"].to_numpy(dtype=np.int64)
+        table = np.zeros(PAGE_WORDS, dtype=np.uint32)
+        table[at % PAGE_WORDS] = page["bits"].to_numpy(dtype=np.int64).astype(np.uint32)
+        return pd.DataFrame({"page": at[:1] // PAGE_WORDS, "data": [table.tobytes()]})
+
     table = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
-    found = filled.toPandas()
-    table[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64).astype(np.uint32)
+    for row in filled.groupBy(F.expr(f"word div {PAGE_WORDS}")).applyInPandas(pack, "page bigint, data binary").toLocalIterator():
+        table[row.page * PAGE_WORDS :][:PAGE_WORDS] = np.frombuffer(row.data, dtype=np.uint32)
     return table
 
 
