@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from webreach.llm.lines import bit_filter, passes
 from webreach.llm.texts import hash_windows, hash_words, map_rows, mix, words
 from webreach.session import shared_dir, table_path
 from webreach.sources.tables import keep_table
@@ -257,6 +258,19 @@ def near_copy_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """The documents, with all their columns, without those that a smaller id of their component stands for."""
-    gone = group_near_copies(docs, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    """The documents, with all their columns, without those that a smaller id of their component stands for.
+
+    A filter over the ids to drop passes most other documents on as they are, so only
+    the rest is shuffled to be compared with these ids.
+    """
+    gone = group_near_copies(docs, percent).where("doc_id != component_id").select(F.col("doc_id").alias("value"))
+    gone = keep_table(gone, "near_copies")
+    known = docs.sparkSession.sparkContext.broadcast(bit_filter(gone))
+
+    @F.pandas_udf("boolean")
+    def suspect(ids: pd.Series) -> pd.Series:
+        return pd.Series(passes(ids.to_numpy(dtype=np.int64), known.value))
+
+    listed = suspect(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)))
+    compared = docs.where(listed).join(gone, F.col("doc_id") == F.col("value"), "left_anti")
+    return docs.where(~listed).unionAll(compared)
