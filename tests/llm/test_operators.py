@@ -170,7 +170,7 @@ def test_url_rules(url, want):
 def test_leaks_with_edits():
     draw = random.Random(3)
     items = [(i, " ".join(prose(1000 + i, 20 + i))) for i in range(40)]
-    finder = leaks.LeakFinder([*items, (99, "too short")])
+    finder = leaks.LeakFinder([*items, (98, " ".join(prose(2000, 3000))), (99, "too short")])
     texts = []
     for _, text in items:
         changed = text.split()
@@ -182,6 +182,19 @@ def test_leaks_with_edits():
     assert len(found) >= 38
 
 
+def test_short_items_are_found_unchanged(spark):
+    """Short items match word for word only. A very long item, an empty one and one of punctuation change nothing for the others."""
+    long = " ".join(prose(5, 4000))
+    texts = [(1, "so What is, the answer? yes"), (2, "what is an answer"), (3, None), (4, ""), (5, f"start {long} end"), (6, "a - b"), (7, "(Paris)"), (None, "paris")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").withColumn("item_id", F.lit("clashing"))
+    items = [(1, "What is the answer"), (2, "paris"), (3, long), (4, ""), (5, None), (6, "-"), (None, "what is"), (7, "Paris!")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {tuple(r) for r in leaks.find_leaks(docs, benchmark).where("doc_id IS NOT NULL").collect()}
+    assert found == {(1, 1, 1, 0), (5, 3, 1, 0), (7, 2, 0, 0), (7, 7, 0, 0)}
+    assert {r.doc_id for r in leaks.drop_leaks(docs, benchmark).collect()} == {2, 3, 4, 6, None}
+    assert leaks.find_leaks(docs, benchmark.limit(0)).count() == leaks.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
 def test_edit_distances_agree():
     draw = random.Random(2)
     for _ in range(2000):

@@ -10,6 +10,8 @@ item almost surely. The exact edit distance confirms each pair found.
 Most windows share too few word pairs with an item to be within its allowed
 edits. Each edit breaks at most two pairs, so counting pairs rules such windows out
 before they are embedded, and loses none.
+
+Short items are searched for word for word: prose holds something close to them by chance.
 """
 
 from __future__ import annotations
@@ -22,17 +24,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webreach.llm.texts import mix, words
+from webreach.llm.texts import hash_windows, mix, words
 from webreach.session import table_path
 
 #: Share of an item's words that may be edited.
 EDITS = 0.2
-#: Shorter items are not searched for, as ordinary prose holds them by chance.
-MIN_WORDS = 8
+#: Items with fewer words must stand in a document unchanged.
+EDITABLE = 8
 #: Walks of the embedding, samples drawn from each, and places in a sample.
 WALKS, SAMPLES, PLACES = 32, 8, 1
 #: Items that are compared in one pass over the documents.
 BLOCK = 20_000
+#: Words of the windows that are embedded at once.
+EMBEDDED = 160_000
 _EDGE = b".,;:!?\"'()[]{}"
 
 
@@ -67,20 +71,22 @@ def edit_distance(a: list, b: list) -> int:
 def embed(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sample keys of the CGK embeddings of word windows, one column for each sample.
 
-    ``windows`` holds word numbers, filled up with -1. A window of n words is read for 3 n steps.
+    ``windows`` holds word numbers, filled up with -1. A window of n words is read
+    for 3 n steps, and its keys don't depend on how far it is filled up.
     """
     rows, steps = np.arange(len(windows)), 3 * windows.shape[1]
     padded = mix(np.c_[windows, np.full(len(windows), -1)].astype(np.int64).view(np.uint64))
     keys = []
     for walk in range(WALKS):
         random = np.random.default_rng(walk)
+        samples = random.random((SAMPLES, PLACES))
         coins = random.integers(0, 1 << 63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         at, read = np.zeros(len(windows), dtype=np.int64), np.empty((steps, len(windows)), dtype=np.uint64)
         for step in range(steps):
             read[step] = padded[rows, at]
             at += (read[step] * coins[step] >> np.uint64(63)).astype(np.int64)
             np.minimum(at, windows.shape[1], out=at)
-        for sample, drawn in enumerate(random.random((SAMPLES, PLACES))):
+        for sample, drawn in enumerate(samples):
             key = (sizes * (WALKS * SAMPLES) + walk * SAMPLES + sample).astype(np.uint64)
             for place in drawn:
                 key = mix(key + read[(place * 3 * sizes).astype(np.int64), rows])
@@ -88,27 +94,42 @@ def embed(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
+def embedded(windows: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of windows and their sample keys, in blocks of like length, so that a long window doesn't widen the others."""
+    sizes = np.array([len(window) for window in windows], dtype=np.int64)
+    lengths = np.ceil(np.log2(sizes)).astype(np.int64)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for part in np.array_split(alike, len(alike) * (1 << int(length)) // EMBEDDED + 1):
+            if len(part):
+                filled = np.full((len(part), sizes[part].max()), -1, dtype=np.int64)
+                for row, i in enumerate(part):
+                    filled[row, : sizes[i]] = windows[i]
+                yield part, embed(filled, sizes[part])
+
+
 class LeakFinder:
     """Finds a block of benchmark items in texts."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        told = [(item_id, plain_words(text)) for item_id, text in items]
-        self.items = [(item_id, tokens) for item_id, tokens in told if len(tokens) >= MIN_WORDS]
-        self.number = {word: i for i, word in enumerate(dict.fromkeys(w for _, tokens in self.items for w in tokens), start=1)}
-        self.sizes = np.array([len(tokens) for _, tokens in self.items], dtype=np.int64)
+        told = [(item_id, plain_words(text)) for item_id, text in items if any(map(str.isalnum, text))]
+        self.number = {word: i for i, word in enumerate(dict.fromkeys(w for _, tokens in told for w in tokens), start=1)}
+        self.items = [(item_id, self.code(tokens)) for item_id, tokens in told if len(tokens) >= EDITABLE]
+        self.short: dict[int, dict[bytes, list[int]]] = {}
+        for item_id, tokens in told:
+            if len(tokens) < EDITABLE:
+                self.short.setdefault(len(tokens), {}).setdefault(self.code(tokens).tobytes(), []).append(item_id)
+        self.short_keys = {n: np.sort(hash_windows(np.frombuffer(b"".join(same), dtype=np.uint64), n)[::n]) for n, same in self.short.items()}
+        self.sizes = np.array([len(coded) for _, coded in self.items], dtype=np.int64)
         self.least = self.sizes - 1 - 2 * allowed_edits(self.sizes)
-        self.longest = int(self.sizes.max(initial=0))
-        coded = np.full((len(self.items), self.longest), -1, dtype=np.int64)
-        for row, (_, tokens) in enumerate(self.items):
-            coded[row, : len(tokens)] = self.code(tokens)
-        self.numbers = [coded[row, :size].tolist() for row, size in enumerate(self.sizes)]
-        pairs = [self.pairs(coded[row, :size]) for row, size in enumerate(self.sizes)]
-        self.known, numbered = np.unique(np.concatenate(pairs) if pairs else np.empty(0, np.int64), return_inverse=True)
+        pairs = [self.pairs(coded) for _, coded in self.items]
+        self.known, self.item_pairs = np.unique(np.concatenate(pairs) if pairs else np.empty(0, np.int64), return_inverse=True)
         self.first_pair = np.cumsum(self.sizes - 1) - (self.sizes - 1)
-        self.item_pairs = numbered
-        keys = embed(coded, self.sizes).ravel() if self.items else np.empty(0, np.uint64)
+        blocks = list(embedded([coded for _, coded in self.items]))
+        keys = np.concatenate([keys.ravel() for _, keys in blocks]) if blocks else np.empty(0, np.uint64)
+        owner = np.concatenate([part for part, _ in blocks]) if blocks else np.empty(0, np.int64)
         order = np.argsort(keys, kind="stable")
-        self.keys, self.owner = keys[order], np.repeat(np.arange(len(self.items)), WALKS * SAMPLES)[order]
+        self.keys, self.owner = keys[order], np.repeat(owner, WALKS * SAMPLES)[order]
 
     def code(self, tokens: list[bytes]) -> np.ndarray:
         """Numbers of words, 0 for those that no item has."""
@@ -125,7 +146,7 @@ class LeakFinder:
         place[place == len(self.known)] = 0
         shared = np.flatnonzero((pairs > 0) & (self.known[place] == pairs)) if len(self.known) else np.empty(0, np.int64)
         found = {(0, 0)}
-        if len(shared) >= self.least.min(initial=len(coded)):
+        if self.items and len(shared) >= self.least.min():
             present = np.zeros(len(self.known), dtype=bool)
             present[place[shared]] = True
             held = np.add.reduceat(present[self.item_pairs].astype(np.int64), self.first_pair)
@@ -141,37 +162,40 @@ class LeakFinder:
         both = np.array(sorted(found), dtype=np.int64).reshape(-1, 2)
         return both[:, 0], both[:, 1]
 
+    def unchanged(self, coded: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Short items that stand in a text word for word, and the first word of each place."""
+        for size, same in self.short.items():
+            hashed = hash_windows(coded.view(np.uint64), size)
+            for start in np.flatnonzero(np.isin(hashed, self.short_keys[size])).tolist():
+                for item_id in same.get(coded[start : start + size].tobytes(), ()):
+                    yield item_id, start
+
     def find(self, texts: list[str | None]) -> list[tuple[int, int, int, int]]:
         """For each text and item found in it: number of the text, item id, first word and edits of the nearest window."""
-        coded, owner, start, size = [], [], [], []
-        for i, text in enumerate(texts):
-            coded.append(self.code(plain_words(text)))
-            at, n = self.candidates(coded[-1])
-            owner.append(np.full(len(at), i))
-            start.append(at)
-            size.append(n)
-        owner, start, size = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (owner, start, size))
+        windows: list[np.ndarray] = []
+        places: list[tuple[int, int]] = []
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for part in np.array_split(np.arange(len(owner)), len(owner) // 5000 + 1):
-            if not len(part):
-                continue
-            windows = np.full((len(part), self.longest), -1, dtype=np.int64)
-            for row, i in enumerate(part):
-                windows[row, : size[i]] = coded[owner[i]][start[i] : start[i] + size[i]]
-            keys = embed(windows, size[part])
+        for i, text in enumerate(texts):
+            coded = self.code(plain_words(text))
+            for item_id, start in self.unchanged(coded):
+                best[i, item_id] = min(best.get((i, item_id), (0, start)), (0, start))
+            for start, size in zip(*(found.tolist() for found in self.candidates(coded))):
+                windows.append(coded[start : start + size])
+                places.append((i, start))
+        for part, keys in embedded(windows):
             low, high = np.searchsorted(self.keys, keys.ravel(), "left"), np.searchsorted(self.keys, keys.ravel(), "right")
             many = high - low
             hit = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
             row = np.repeat(np.arange(len(keys)).repeat(keys.shape[1]), many)
             for pair in np.unique(row * len(self.items) + self.owner[hit]):
                 row, item = divmod(int(pair), len(self.items))
-                i, n = part[row], int(size[part[row]])
-                if n != self.sizes[item]:
+                window, (item_id, numbers) = windows[part[row]], self.items[item]
+                if len(window) != len(numbers):
                     continue
-                edits = edit_distance(self.numbers[item], windows[row, :n].tolist())
-                if edits <= allowed_edits(n):
-                    key = (int(owner[i]), self.items[item][0])
-                    best[key] = min(best.get(key, (edits, int(start[i]))), (edits, int(start[i])))
+                edits = edit_distance(numbers.tolist(), window.tolist())
+                if edits <= allowed_edits(len(window)):
+                    i, start = places[part[row]]
+                    best[i, item_id] = min(best.get((i, item_id), (edits, start)), (edits, start))
         return [(i, item_id, at, edits) for (i, item_id), (edits, at) in best.items()]
 
 
@@ -180,7 +204,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Items are a query set. They go to the tasks in blocks of ``BLOCK``, and each
     block passes over all documents, so their number is not bounded. Items
-    without an id or with fewer than ``MIN_WORDS`` words are not searched for.
+    without an id or without a letter or digit are not searched for, and those
+    with fewer than ``EDITABLE`` words are found unchanged only.
     A null or empty text holds no item.
     """
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
