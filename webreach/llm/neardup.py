@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webreach.llm.lines import bit_filter, passes
@@ -77,9 +77,22 @@ def profile(doc_id: int, text: str | None) -> tuple:
     return doc_id, len(found), same, bands.view(np.int64), (bins & np.uint64(0xFF)).astype(np.uint8).tobytes()
 
 
+def may_be_in(ids: DataFrame) -> Column:
+    """Whether ``doc_id`` may be one of ``ids``: true for all of them and few others, so that the rest needs no shuffle."""
+    known = ids.sparkSession.sparkContext.broadcast(bit_filter(ids.toDF("value")))
+
+    @F.pandas_udf("boolean")
+    def listed(found: pd.Series) -> pd.Series:
+        return pd.Series(passes(found.to_numpy(dtype=np.int64), known.value))
+
+    return listed(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)))
+
+
 def confirm(docs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """The links ``a, b`` whose full shingle sets are at least ``percent`` alike."""
-    texts = docs.select(F.col("doc_id").alias("of"), "text")
+    """The links ``a, b`` whose full shingle sets are at least ``percent`` alike. Only texts that have links are shuffled."""
+    links = keep_table(links, "near_copy_links")
+    linked = may_be_in(links.select(F.explode(F.array("a", "b"))))
+    texts = docs.select("doc_id", "text").where(linked).select(F.col("doc_id").alias("of"), "text")
     pairs = links.join(texts, F.col("a") == F.col("of")).select("a", "b", F.col("text").alias("text_a"))
     pairs = pairs.join(texts, F.col("b") == F.col("of")).select("a", "b", "text_a", "text")
 
@@ -265,12 +278,6 @@ def drop_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     gone = group_near_copies(docs, percent).where("doc_id != component_id").select(F.col("doc_id").alias("value"))
     gone = keep_table(gone, "near_copies")
-    known = docs.sparkSession.sparkContext.broadcast(bit_filter(gone))
-
-    @F.pandas_udf("boolean")
-    def suspect(ids: pd.Series) -> pd.Series:
-        return pd.Series(passes(ids.to_numpy(dtype=np.int64), known.value))
-
-    listed = suspect(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)))
+    listed = may_be_in(gone)
     compared = docs.where(listed).join(gone, F.col("doc_id") == F.col("value"), "left_anti")
     return docs.where(~listed).unionAll(compared)
