@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webreach.functions.timebounds import DEFAULT_AS_OF
-from webreach.operators import counting, ranking
+from webreach.operators import counting, ranking, referrals
 from webreach.operators.history import write_days
 from webreach.plans.report import DAYS, THRESHOLD, TOP_N, AsOf
 from webreach.sources.tables import read_table
@@ -82,6 +82,11 @@ def collect_host_counts_from_cells(
     return counts
 
 
+def host_referrals(spark: SparkSession, tables: str, days: int = DAYS, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Which hosts send users to which other hosts, per nation, from the referrers that only the store keeps."""
+    return referrals.host_referrals(cells_table(spark, tables), days, as_of)
+
+
 def top_hosts_from_cells(
     spark: SparkSession,
     tables: str,
