@@ -54,3 +54,19 @@ def diff(left: Counter, right: Counter, limit: int = 5) -> str:
     only_left = list((left - right).elements())[:limit]
     only_right = list((right - left).elements())[:limit]
     return f"only in spark: {only_left}\nonly in sql: {only_right}"
+
+
+def shuffled_rows(df) -> int:
+    """Rows that all shuffles of a query write, counted while it runs."""
+
+    def total(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(total(plan.children().apply(k)) for k in range(plan.children().size()))
+
+    df.collect()
+    return total(df._jdf.queryExecution().executedPlan())

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from compare import data_dir
+from compare import data_dir, shuffled_rows
 from webreach.operators import reach
 from webreach.plans import audience
 
@@ -81,6 +81,20 @@ def test_ids_on_every_host_pair_no_hosts_up(spark):
     assert reach.audience_overlap(visits, 10).count() == 0
 
 
+def test_lookups_shuffle_no_row_for_each_pair_and_user(spark):
+    """Of 12 ids that visit all of 100 hosts, each host sets 10 aside. The 4,950 pairs are not sent to each of these."""
+    visits = spark.range(12).crossJoin(spark.range(100).toDF("host")).selectExpr("'US' AS nation", "concat('h', host) AS host", "concat('u', id) AS uid")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = reach.audience_overlap(visits, 10)
+        rows = shuffled_rows(found)
+        assert 4950 <= rows < 10 * 4950
+        assert {(row.shared, row.similarity) for row in found.collect()} == {(12, 1.0)} and found.count() == 4950
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
 def test_plan_over_the_log_matches_brute_force(spark):
     folder = data_dir("odd")
     visits = audience.counting.window_visits(audience.actions_table(spark, folder), 30, "2026-04-01").select("nation", "host", "uid")

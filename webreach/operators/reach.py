@@ -15,6 +15,8 @@ from webreach.operators.counting import GROUP
 from webreach.sources.tables import keep_table
 
 PLAN = "nation string, step int, host string, new_users bigint"
+#: Hosts of one user that a task pairs up with the user's later ones.
+BLOCK = 256
 
 
 def distinct_audience(visits: DataFrame) -> DataFrame:
@@ -60,36 +62,55 @@ def audience_overlap(visits: DataFrame, threshold: int) -> DataFrame:
     of the others, so only those are joined. An id that visits every host is set
     aside by all of them and never pairs them up. The users set aside are looked up
     afterwards for the pairs found, which makes the count exact.
+
+    Hosts and users are numbered, and a user's hosts and a host's partners travel as
+    one array each. A lookup sends a host's partners to each user that it set aside,
+    not a row for each pair and user.
     """
     if threshold < 0:
         raise ValueError("threshold must not be negative")
     audience = keep_table(distinct_audience(visits), "audience_overlap")
     sizes = audience.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("users")).where(F.col("users") > threshold)
-    hosts_of = audience.join(sizes.select(*GROUP), GROUP).groupBy("nation", "uid").agg(F.count(F.lit(1)).alias("hosts"))
+    hosts = keep_table(sizes.withColumn("no", F.monotonically_increasing_id()), "audience_overlap")
+    lists = audience.join(hosts.select(*GROUP, "no"), GROUP).groupBy("nation", "uid").agg(F.collect_list("no").alias("hosts"))
     # Users of one host cannot be common to two.
-    shared = audience.join(sizes, GROUP).join(hosts_of.where("hosts > 1"), ["nation", "uid"])
-    last = Window.partitionBy(*GROUP).orderBy(F.desc("hosts"), F.desc("uid"))
-    aside = shared.withColumn("_at", F.row_number().over(last)).where(F.col("_at") <= threshold).select(*GROUP, "uid")
-    aside = keep_table(aside, "audience_overlap")
-    joined = shared.join(aside, [*GROUP, "uid"], "left_anti").select("nation", "uid", "host")
-
-    a, b = joined.withColumnRenamed("host", "host_a"), joined.withColumnRenamed("host", "host_b")
-    found = a.join(b, ["nation", "uid"]).where("host_a < host_b").groupBy("nation", "host_a", "host_b")
-    pairs = keep_table(found.agg(F.count(F.lit(1)).alias("common")), "audience_overlap")
-
-    # Common users that the first host set aside, then those that only the second did.
-    first = aside.withColumnRenamed("host", "host_a")
-    second = aside.withColumnRenamed("host", "host_b")
-    by_first = pairs.join(first, ["nation", "host_a"]).join(audience.withColumnRenamed("host", "host_b"), ["nation", "host_b", "uid"])
-    by_second = (
-        pairs.join(second, ["nation", "host_b"])
-        .join(audience.withColumnRenamed("host", "host_a"), ["nation", "host_a", "uid"])
-        .join(first, ["nation", "host_a", "uid"], "left_anti")
+    lists = lists.where(F.size("hosts") > 1).select(F.monotonically_increasing_id().alias("user"), "hosts")
+    lists = keep_table(lists, "audience_overlap")
+
+    last = Window.partitionBy("host").orderBy(F.desc("n"), F.desc("user"))
+    ranked = lists.select("user", F.size("hosts").alias("n"), F.explode("hosts").alias("host")).withColumn("_at", F.row_number().over(last))
+    aside = ranked.where(F.col("_at") <= threshold).groupBy("user").agg(F.collect_list("host").alias("aside"))
+    none = F.array().cast("array<bigint>")
+    users = lists.join(aside, "user", "left").withColumn("aside", F.coalesce("aside", none))
+    users = keep_table(users.select("user", "aside", F.array_sort(F.array_except("hosts", "aside")).alias("others")), "audience_overlap")
+
+    pairs = keep_table(_pairs(users).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common")), "audience_overlap")
+
+    both = pairs.select("a", "b").unionAll(pairs.select("b", "a")).toDF("host", "partner")
+    partners = both.groupBy("host").agg(F.collect_list("partner").alias("partners"))
+    asked = users.select("user", F.explode("aside").alias("host")).join(partners, "host")
+    # Where both hosts set the user aside, only the lower one counts it.
+    met = F.concat(F.array_intersect("partners", "others"), F.filter(F.array_intersect("partners", "aside"), lambda other: other > F.col("host")))
+    more = asked.join(users.where(F.size("aside") > 0), "user").select("host", F.explode(met).alias("other"))
+    more = more.groupBy(F.least("host", "other").alias("a"), F.greatest("host", "other").alias("b")).agg(F.count(F.lit(1)).alias("common"))
+    common = pairs.unionByName(more).groupBy("a", "b").agg(F.sum("common").alias("shared")).where(F.col("shared") > threshold)
+
+    for side in ("a", "b"):
+        common = common.join(hosts.select(F.col("no").alias(side), F.struct("nation", "host", "users").alias(f"_{side}")), side)
+    either = F.col("_a.users") + F.col("_b.users") - F.col("shared")
+    return common.select(
+        "_a.nation",
+        F.least("_a.host", "_b.host").alias("host_a"),
+        F.greatest("_a.host", "_b.host").alias("host_b"),
+        "shared",
+        (F.col("shared") / either).alias("similarity"),
     )
-    more = [rows.select("nation", "host_a", "host_b", F.lit(1).cast("bigint").alias("common")) for rows in (by_first, by_second)]
-    common = pairs.unionByName(more[0]).unionByName(more[1]).groupBy("nation", "host_a", "host_b").agg(F.sum("common").alias("shared"))
-    common = common.where(F.col("shared") > threshold)
-    for side in ("host_a", "host_b"):
-        common = common.join(sizes.select("nation", F.col("host").alias(side), F.col("users").alias(f"_{side}")), ["nation", side])
-    either = F.col("_host_a") + F.col("_host_b") - F.col("shared")
-    return common.select("nation", "host_a", "host_b", "shared", (F.col("shared") / either).alias("similarity"))
+
+
+def _pairs(users: DataFrame) -> DataFrame:
+    """Every two of a user's sorted ``others`` as ``a < b``. Long lists are cut into blocks, which many tasks pair up."""
+    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = users.where(F.size("others") > 1).select("user", "others", F.explode(F.sequence(F.lit(1), F.size("others"), F.lit(BLOCK))).alias("start"))
+    blocks = blocks.repartition(tasks, "user", "start").select(F.expr("slice(others, start, size(others))").alias("rest"))
+    firsts = blocks.select("rest", F.posexplode(F.slice("rest", 1, BLOCK)).alias("at", "a"))
+    return firsts.select("a", F.explode(F.expr("slice(rest, at + 2, size(rest))")).alias("b"))
