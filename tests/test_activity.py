@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from compare import data_dir, spark_rows
+from compare import data_dir, shuffled_rows, spark_rows
 from webreach.operators import activity
 from webreach.plans import audience, history, report
 
@@ -44,6 +44,21 @@ def test_sessions_match_a_walk(spark, gap):
     assert set(map(tuple, found)) == sessions(rows, gap)
 
 
+def test_sessions_shuffle_visits_once(spark):
+    """Of 2,000 visits half an hour apart, each is its own stretch and session. Once dealt out, they are only put in order."""
+    rows = [(START + dt.timedelta(seconds=1800 * k), f"u{user}", "US", f"u{k}", "h") for user in range(20) for k in range(100)]
+    visits = spark.createDataFrame(rows, VISITS)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = activity.visit_sessions(visits, 1800, START)
+        shuffled = shuffled_rows(found)
+        assert len(rows) <= shuffled <= 2 * len(rows)
+        assert found.count() == len(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
 def test_rolling_users_equal_separate_runs(spark):
     folder = data_dir("odd")
     series = spark_rows(history.rolling_host_users(spark, folder, 3, "2026-03-10", "2026-03-14"))
