@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from webreach.llm import lines
+import numpy as np
+from webreach.llm import lines, neardup
 from webreach.llm.texts import words
 
 DOCS = "doc_id bigint, text string"
@@ -61,3 +62,22 @@ def test_long_document_and_line_ends(spark):
     kept = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
     assert kept[2] == "own line\r\n\r\n\r\nlast"
     assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_filter_is_as_large_as_its_values_need(spark):
+    """Every machine gets a copy of the filter, so a few values must not take megabytes."""
+    draw = np.random.default_rng(3)
+    values = draw.integers(-(2**63), 2**63 - 1, 1000)
+    table = lines.bit_filter(spark.createDataFrame([(int(v),) for v in values], "value bigint"))
+    assert table.nbytes <= 32 * len(values)
+    assert lines.passes(values, table).all()
+    assert lines.passes(draw.integers(-(2**63), 2**63 - 1, 100_000), table).mean() < 0.01
+    assert not lines.passes(values, lines.bit_filter(spark.createDataFrame([], "value bigint"))).any()
+
+
+def test_shingle_classes_take_a_byte_each(spark):
+    texts = spark.createDataFrame([("a b c d e",)] * 40 + [("f g h i j",)] * 3 + [("k l m n o",)], "text string")
+    ranks = neardup.class_ranks(texts)
+    assert ranks.nbytes == neardup.CLASSES
+    often, some, once = (ranks[int(neardup.shingles(text)[0]) % neardup.CLASSES] for text in ("a b c d e", "f g h i j", "k l m n o"))
+    assert often > some > once == 0

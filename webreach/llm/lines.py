@@ -26,8 +26,10 @@ from webreach.sources.tables import keep_table
 
 #: Most word edits between a line and an earlier line, and words that the earlier line must have for each.
 EDITS, WORDS_PER_EDIT = 2, 10
-#: Size in bits of the filter that spares most lines the join. A full filter costs time, not results.
+#: Most bits of the filter that spares most lines the join. A full filter costs time, not results.
 FILTER_BITS = 1 << 26
+#: Bits that a filter has at least for each one set, unless it has the most bits already.
+SPARSE = 128
 #: Words of 32 bits of the filter that travel together.
 PAGE_WORDS = 1 << 14
 
@@ -141,8 +143,18 @@ def batched_lines(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFram
             yield part, [words(line) for line in part["line"]]
 
 
+def folded(table: np.ndarray) -> np.ndarray:
+    """The filter with as few classes as keep it sparse. Every machine gets a copy, so few values should not take much room."""
+    while len(table) > 1:
+        half = table[: len(table) // 2] | table[len(table) // 2 :]
+        if int(np.bitwise_count(half).sum(dtype=np.int64)) * SPARSE > 32 * len(half):
+            break
+        table = half
+    return table
+
+
 def bit_filter(values: DataFrame) -> np.ndarray:
-    """A bit for each of ``FILTER_BITS`` classes of 64-bit numbers, set if ``values`` has a ``value`` of the class."""
+    """A bit for each class of 64-bit numbers, set if ``values`` has a ``value`` of the class. There are ``FILTER_BITS`` classes at most."""
     bits = values.select(F.pmod("value", F.lit(FILTER_BITS)).alias("bit"))
     filled = bits.groupBy(F.expr("bit div 32").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits"))
 
@@ -154,14 +166,14 @@ def bit_filter(values: DataFrame) -> np.ndarray:
         return pd.DataFrame({"page": at[:1] // PAGE_WORDS, "data": [table.tobytes()]})
 
     table = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
-    for row in filled.groupBy(F.expr(f"word div {PAGE_WORDS}")).applyInPandas(pack, "page bigint, data binary").toLocalIterator():
+    for row in filled.groupBy(F.expr(f"word div {PAGE_WORDS}")).applyInPandas(pack, "page bigint, data binary").collect():
         table[row.page * PAGE_WORDS :][:PAGE_WORDS] = np.frombuffer(row.data, dtype=np.uint32)
-    return table
+    return folded(table)
 
 
 def passes(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Which values are of a class that the filter has."""
-    bit = np.mod(values, FILTER_BITS)
+    bit = np.mod(values, 32 * len(table))
     return (table[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
 
 

@@ -153,8 +153,8 @@ def hopeful(links: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "bins_a", "bins").mapInPandas(run, "a bigint, b bigint")
 
 
-def class_sizes(texts: DataFrame) -> np.ndarray:
-    """How often shingles of each class stand in the texts."""
+def class_ranks(texts: DataFrame) -> np.ndarray:
+    """How often shingles of each class stand in the texts, as a byte that grows by 8 when the number doubles."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -164,9 +164,9 @@ def class_sizes(texts: DataFrame) -> np.ndarray:
                 yield pd.DataFrame({"of": of, "n": n})
 
     counted = texts.select("text").mapInPandas(run, "of bigint, n bigint").groupBy("of").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
-    sizes = np.ones(CLASSES, dtype=np.int64)
-    sizes[counted["of"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy(dtype=np.int64)
-    return sizes
+    ranks = np.zeros(CLASSES, dtype=np.uint8)
+    ranks[counted["of"].to_numpy(dtype=np.int64)] = np.minimum(np.round(8 * np.log2(counted["n"].to_numpy(dtype=np.float64))), 255)
+    return ranks
 
 
 def rare_pairs(texts: DataFrame, percent: int) -> DataFrame:
@@ -176,14 +176,14 @@ def rare_pairs(texts: DataFrame, percent: int) -> DataFrame:
     enough, the first shingle they share stands so early in both that the rest
     can hold the overlap needed. The smaller set needs fewer of its shingles for this.
     """
-    sizes = texts.sparkSession.sparkContext.broadcast(class_sizes(texts))
+    ranks = texts.sparkSession.sparkContext.broadcast(class_ranks(texts))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, root, text in zip(batch["doc_id"], batch["root"], batch["text"]):
                 found = shingles(text)
                 n = len(found)
-                early = found[np.lexsort((found, sizes.value[(found % np.uint64(CLASSES)).astype(np.int64)]))][: n + 1 + -percent * n // 100]
+                early = found[np.lexsort((found, ranks.value[(found % np.uint64(CLASSES)).astype(np.int64)]))][: n + 1 + -percent * n // 100]
                 place = np.arange(len(early))
                 smaller = place < n + 1 + -2 * percent * n // (100 + percent)
                 yield pd.DataFrame({"shingle": early.view(np.int64), "doc_id": doc_id, "root": root, "n": n, "rest": n - place, "smaller": smaller})
@@ -236,7 +236,8 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     large = regrouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where(F.col("n") > HUBS).where("low < high")
     left = regrouped.join(large.select("bucket"), "bucket").select(F.col("doc_id").alias("of"), "root").distinct().checkpoint()
     if left.head(1):
-        texts = docs.select("doc_id", "text").join(left, F.col("doc_id") == F.col("of")).select("doc_id", "root", "text").checkpoint()
+        texts = docs.select("doc_id", "text").where(may_be_in(left.select("of")))
+        texts = texts.join(left, F.col("doc_id") == F.col("of")).select("doc_id", "root", "text").checkpoint()
         last = confirm(texts, rare_pairs(texts, percent), percent)
         final = components(final.select(F.col("root").alias("a"), F.col("of").alias("b")).unionAll(last)).select(F.col("id").alias("of"), "root")
 
