@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
+
 from webreach.llm import lines, neardup
 from webreach.llm.texts import words
 
@@ -64,6 +66,30 @@ def test_long_document_and_line_ends(spark):
     assert lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_blanks_around_lines(spark):
+    texts = [a + text + b for text in ("", "a", "\u00a0two  words") for a in ("", " ", "\t\v ", "\r") for b in ("", "\f", " \r")]
+    rows = spark.createDataFrame([(text,) for text in texts], "line string").select("line", lines.trimmed(F.col("line")).alias("text")).collect()
+    assert [r.text for r in rows] == [text.strip(lines.BLANKS) for text in texts]
+
+
+def test_index_keys_need_no_probes():
+    """The filter of indexed segments is made without the many keys that lines only probe for."""
+    hashes = lines.LineHashes([[b"w%d" % (k * n) for k in range(n)] for n in (0, 3, 10, 19, 20, 57)])
+    at, keys, own = lines.segment_keys(hashes)
+    index_at, index_keys, all_own = lines.segment_keys(hashes, probes=False)
+    assert all_own.all() and len(index_keys) == 2 + 2 + 3 + 3 < len(keys) / 3
+    assert sorted(zip(index_at, index_keys)) == sorted(zip(at[own], keys[own]))
+
+
+def test_only_keys_leave_spark_to_find_lines(spark):
+    """Python gets the keys of all lines, not their texts."""
+    docs = spark.createDataFrame([(1, "one line\nanother"), (2, "one line\nlast")], DOCS)
+    found = lines.keyed_lines(docs)
+    texts = lines.lines_of(found, found.where("line = 'one line'"))
+    assert [r.line for r in texts.collect()] == ["one line"]
+    assert "MapInPandas" not in texts._jdf.queryExecution().toString()
+
+
 def test_filter_is_as_large_as_its_values_need(spark):
     """Every machine gets a copy of the filter, so a few values must not take megabytes."""
     draw = np.random.default_rng(3)

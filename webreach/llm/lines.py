@@ -14,6 +14,7 @@ segment, and a banded bit-parallel edit distance verifies what it finds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,13 +33,17 @@ FILTER_BITS = 1 << 26
 SPARSE = 128
 #: Words of 32 bits of the filter that travel together.
 PAGE_WORDS = 1 << 14
+#: What may stand around a line's text.
+BLANKS = " \t\r\v\f"
 
 _BASE = 0x9E3779B97F4A7C15
 _UNDO = np.uint64(pow(_BASE, -1, 1 << 64))
 
 
 def trimmed(line: Column) -> Column:
-    return F.trim(line, F.lit(" \t\r\v\f"))
+    """The line without the blanks around it. Only lines that have some are trimmed, as that walks over every character."""
+    ends = [end for blank in BLANKS for end in (line.startswith(blank), line.endswith(blank))]
+    return F.when(reduce(Column.__or__, ends), F.trim(line, F.lit(BLANKS))).otherwise(line)
 
 
 def line_key(line: Column) -> Column:
@@ -71,12 +76,12 @@ def edits_allowed(length: np.ndarray) -> np.ndarray:
 
 
 class LineHashes:
-    """Prefix sums over the words of many lines, which give the hash of any segment at once."""
+    """Hashes of the words of many lines, and their prefix sums, which give the hash of any segment at once."""
 
     def __init__(self, lines: list[list[bytes]]) -> None:
         self.size = np.array([len(line) for line in lines], dtype=np.int64)
         self.first = np.cumsum(self.size) - self.size
-        hashed = hash_words([word for line in lines for word in line])
+        self.words = hashed = hash_words([word for line in lines for word in line])
         power = np.full(len(hashed) + 1, _BASE, dtype=np.uint64)
         undo = np.full(len(hashed) + 1, _UNDO, dtype=np.uint64)
         power[:1] = undo[:1] = 1
@@ -89,15 +94,17 @@ class LineHashes:
         return mix((self.sums[at + size] - self.sums[at]) * self.undo[at] + (length * 4 + number).astype(np.uint64))
 
 
-def segment_keys(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line numbers and segment keys, and which keys index the line itself; by the others it probes for other lines."""
-    hashes = LineHashes(lines)
+def segment_keys(hashes: LineHashes, probes: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line numbers and segment keys, and which keys index the line itself; by the others it probes for other lines.
+
+    Without ``probes`` only the keys that index lines are computed.
+    """
     found_lines, found_keys, found_own = [], [], []
-    for longer in range(-EDITS, EDITS + 1):
+    for longer in range(-EDITS, EDITS + 1) if probes else (0,):
         length = hashes.size - longer
         limit = edits_allowed(length)
         for number in range(EDITS + 1):
-            for shift in range(-number, number + 1):
+            for shift in range(-number, number + 1) if probes else (0,):
                 # Edits before the segment move it, and the edits left must make up the rest of the difference.
                 fits = (limit > 0) & (number <= limit) & (abs(longer) <= limit) & (abs(longer - shift) <= limit - number)
                 line = np.flatnonzero(fits)
@@ -111,13 +118,11 @@ def segment_keys(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate(found_lines), np.concatenate(found_keys).view(np.int64), np.concatenate(found_own)
 
 
-def word_marks(lines: list[list[bytes]]) -> np.ndarray:
+def word_marks(hashes: LineHashes) -> np.ndarray:
     """A 64-bit mark of each line, in which an edit of one word changes two bits at most: whether words of each of 64 classes are odd in number."""
-    sizes = np.array([len(line) for line in lines], dtype=np.int64)
-    bits = np.uint64(1) << (hash_words([word for line in lines for word in line]) >> np.uint64(58))
+    bits = np.uint64(1) << (hashes.words >> np.uint64(58))
     sums = np.r_[np.uint64(0), np.bitwise_xor.accumulate(bits)].astype(np.uint64)
-    ends = np.cumsum(sizes)
-    return (sums[ends] ^ sums[ends - sizes]).view(np.int64)
+    return (sums[hashes.first + hashes.size] ^ sums[hashes.first]).view(np.int64)
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -134,13 +139,13 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     return split_lines(docs).groupBy(line_key(F.col("line")).alias("key")).agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
 
 
-def batched_lines(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
-    """Batches with the words of their lines, each line once at its first place."""
+def batched_lines(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, LineHashes]]:
+    """Batches with the hashes of their lines, each line once at its first place."""
     for batch in batches:
         batch = batch.sort_values(["doc_id", "line_no"]).drop_duplicates("key")
         for start in range(0, len(batch), 2048):
             part = batch.iloc[start : start + 2048]
-            yield part, [words(line) for line in part["line"]]
+            yield part, LineHashes([words(line) for line in part["line"]])
 
 
 def folded(table: np.ndarray) -> np.ndarray:
@@ -177,6 +182,17 @@ def passes(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (table[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
 
 
+def may_be_among(value: Column, known: DataFrame) -> Column:
+    """Whether a 64-bit number may be a ``value`` of ``known``: true for all of them and few others, so that the rest needs no shuffle."""
+    table = known.sparkSession.sparkContext.broadcast(bit_filter(known))
+
+    @F.pandas_udf("boolean")
+    def listed(found: pd.Series) -> pd.Series:
+        return pd.Series(passes(found.to_numpy(dtype=np.int64), table.value))
+
+    return listed(value)
+
+
 def shared_segments(lines: DataFrame) -> DataFrame:
     """Lines by segments that more than one distinct line has or probes for.
 
@@ -185,18 +201,17 @@ def shared_segments(lines: DataFrame) -> DataFrame:
     """
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, split in batched_lines(batches):
-            _, keys, own = segment_keys(split)
-            yield pd.DataFrame({"value": keys[own]})
+        for _, hashes in batched_lines(batches):
+            yield pd.DataFrame({"value": segment_keys(hashes, probes=False)[1]})
 
     spark = lines.sparkSession
     known = spark.sparkContext.broadcast(bit_filter(lines.mapInPandas(indexed, "value bigint")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, split in batched_lines(batches):
-            at, keys, own = segment_keys(split)
+        for part, hashes in batched_lines(batches):
+            at, keys, own = segment_keys(hashes)
             hit = own | passes(keys, known.value)
-            found = part[["key", "doc_id", "line_no"]].assign(mark=word_marks(split))
+            found = part[["key", "doc_id", "line_no"]].assign(mark=word_marks(hashes))
             yield found.iloc[at[hit]].assign(segment=keys[hit], own=own[hit])
 
     rows = lines.mapInPandas(run, "segment bigint, key bigint, doc_id bigint, line_no int, mark bigint, own boolean")
@@ -212,13 +227,7 @@ def shared_segments(lines: DataFrame) -> DataFrame:
 
 def lines_of(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """``key`` and ``line`` of the lines that ``keys`` names. A filter spares most other lines the join."""
-    known = lines.sparkSession.sparkContext.broadcast(bit_filter(keys.select(F.col("key").alias("value"))))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.loc[passes(batch["key"].to_numpy(), known.value)].drop_duplicates("key")
-
-    found = lines.select("key", "line").mapInPandas(run, "key bigint, line string")
+    found = lines.select("key", "line").where(may_be_among(F.col("key"), keys.select(F.col("key").alias("value"))))
     return found.join(keys.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
 
 
@@ -299,7 +308,7 @@ def remove_repeated_lines(docs: DataFrame, copies: DataFrame | None = None) -> D
     removed = repeated_lines(docs, copies).select(F.col("doc_id").alias("_of"), F.col("removed").alias("_removed"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", i))
     both = docs.join(removed, F.col("doc_id") == F.col("_of"), "left").withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    both = both.where(F.col("_removed").isNull() | (trimmed(F.translate("text", "\n", "")) != ""))
+    both = both.where(F.col("_removed").isNull() | (F.trim("text", F.lit(BLANKS + "\n")) != ""))
     if "n_chars" in docs.columns:
         both = both.withColumn("n_chars", F.when(F.col("_removed").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return both.select(*docs.columns)

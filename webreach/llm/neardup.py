@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from webreach.llm.lines import bit_filter, passes
+from webreach.llm.lines import may_be_among
 from webreach.llm.texts import hash_windows, hash_words, map_rows, mix, words
 from webreach.session import shared_dir, table_path
 from webreach.sources.tables import keep_table
@@ -79,13 +79,7 @@ def profile(doc_id: int, text: str | None) -> tuple:
 
 def may_be_in(ids: DataFrame) -> Column:
     """Whether ``doc_id`` may be one of ``ids``: true for all of them and few others, so that the rest needs no shuffle."""
-    known = ids.sparkSession.sparkContext.broadcast(bit_filter(ids.toDF("value")))
-
-    @F.pandas_udf("boolean")
-    def listed(found: pd.Series) -> pd.Series:
-        return pd.Series(passes(found.to_numpy(dtype=np.int64), known.value))
-
-    return listed(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)))
+    return may_be_among(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), ids.toDF("value"))
 
 
 def confirm(docs: DataFrame, links: DataFrame, percent: int) -> DataFrame:
