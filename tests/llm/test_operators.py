@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -227,6 +228,19 @@ def test_changed_and_rare_repeats_go(spark):
     assert kept == {0: rows[0][1], **{i: own[i] for i in range(1, 9)}, 7: f"{own[7]}\n{shared}"}
 
 
+def test_toxicity_fit_needs_little_room_besides_its_rows():
+    """The fit runs in one process, so its steps must not copy all features several times."""
+    draw = np.random.default_rng(5)
+    rows = [(np.sort(draw.choice(2000, 300, replace=False)).astype("<i4"), draw.random(300).astype("<f4")) for _ in range(6000)]
+    toxic = draw.integers(0, 2, len(rows))
+    tracemalloc.start()
+    model = toxicity.fit(rows, toxic, np.arange(2000), draw.normal(size=2000), steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(places.nbytes + shares.nbytes for places, shares in rows)
+    assert np.isfinite(model.weights).all() and model.weights.any()
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

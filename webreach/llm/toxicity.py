@@ -22,6 +22,8 @@ from webreach.session import shared_dir, table_path
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5)
 FOLDS = 5
+#: Texts that a step of the fit takes at once, and parts in which their features are fetched. Both only bound memory.
+TEXTS_AT_ONCE, FETCHES = 512, 16
 
 
 def ngrams(text: str | None) -> np.ndarray:
@@ -70,7 +72,8 @@ def fit(
     shares of these buckets. ``ratio`` has the log-count ratio of each.
     ``emphasis`` is the weight of a toxic text against a clean one. Without
     texts of both classes there is nothing to tell apart, and the model gives
-    every text the share of toxic rows.
+    every text the share of toxic rows. Each step goes through the rows in small
+    groups, so that it needs little room besides them.
     """
     toxic = np.asarray(toxic, dtype=np.float64)
     share = float((toxic.sum() + 0.5) / (len(toxic) + 1))
@@ -79,14 +82,20 @@ def fit(
     weight[-1] = np.log(share / (1 - share))
     if len(set(toxic.tolist())) < 2:
         return Model(weights, float(weight[-1]))
-    owner = np.repeat(np.arange(len(rows)), [len(b) for b, _ in rows])
-    column = np.concatenate([b for b, _ in rows]).astype(np.int64)
-    scaled = np.concatenate([v for _, v in rows]) * ratio[column] * 100
     each = np.where(toxic == 1, emphasis, 1.0) / len(rows)
+    groups = [slice(start, start + TEXTS_AT_ONCE) for start in range(0, len(rows), TEXTS_AT_ONCE)]
+    error = np.empty(len(rows))
     for step in range(1, steps + 1):
-        margin = np.bincount(owner, scaled * weight[column], len(rows)) + weight[-1]
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) * each
-        slope = np.append(np.bincount(column, scaled * error[owner], len(used)) + decay * weight[:-1], error.sum())
+        slope = np.zeros(len(used))
+        for group in groups:
+            part = rows[group]
+            owner = np.repeat(np.arange(len(part)), [len(b) for b, _ in part])
+            column = np.concatenate([b for b, _ in part]).astype(np.int64)
+            scaled = np.concatenate([v for _, v in part]) * ratio[column] * 100
+            margin = np.bincount(owner, scaled * weight[column], len(part)) + weight[-1]
+            error[group] = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic[group]) * each[group]
+            np.add.at(slope, column, scaled * error[group][owner])
+        slope = np.append(slope + decay * weight[:-1], error.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         rate = 0.1 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         weight -= rate * first / (np.sqrt(second) + 1e-10)
@@ -137,10 +146,11 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 8000, kept: int = 1
         _, at, place = np.intersect1d(buckets, used, assume_unique=True, return_indices=True)
         return doc_id, place.astype("<i4").tobytes(), np.asarray(shares)[at].astype("<f4").tobytes(), toxic
 
-    rows = map_rows(found, select, "doc_id bigint, places binary, shares binary, toxic int").collect()
-    rows.sort(key=lambda r: r.doc_id)
-    pairs = [(np.frombuffer(r.places, dtype="<i4"), np.frombuffer(r.shares, dtype="<f4")) for r in rows]
-    return fit(pairs, np.array([r.toxic for r in rows]), used, ratio)
+    # One part after the other, so that this process never holds all of them in Spark's form as well.
+    fetched = map_rows(found, select, "doc_id bigint, places binary, shares binary, toxic int").repartition(FETCHES).toLocalIterator()
+    rows = sorted((r.doc_id, bytes(r.places), bytes(r.shares), r.toxic) for r in fetched)
+    pairs = [(np.frombuffer(places, dtype="<i4"), np.frombuffer(shares, dtype="<f4")) for _, places, shares, _ in rows]
+    return fit(pairs, np.array([toxic for *_, toxic in rows]), used, ratio)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
