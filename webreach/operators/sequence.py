top_hosts_compatible: move complete rows once when carrying fields forward

Symptom: top_hosts_compatible shuffled 501 MB for 0.09 GB of input.
Evidence: After the rows were cut into ordered slices, fill_forward moved all of them twice more: 179 MB with every column for the window, then 83 MB for a join with the values carried between slices.
Fix: Rows that lack nothing are returned straight from their slice and lend the window only their values and place. Carried values enter the window as rows of their own, so the join is gone.
Effect: at 1 GB of input CPU 1122 -> 1097 s, shuffle 4.96 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 5299 -> 4932 s, shuffle 29.92 -> 17.61 GB, spill 0.00 -> 0.00 GB, read 9.28 -> 9.28 GB, longest task 49 -> 17 s, peak JVM execution memory of a task 537 -> 370 MB; with hot keys, at 1 GB of input CPU 1053 -> 972 s, shuffle 4.76 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,6 +13,8 @@ step. No step can see other bounds than the next.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,23 +66,40 @@ def fill_forward(df: DataFrame, by: Sequence[str], order: Sequence[str], columns
     ``order`` names columns sorted ascending, NULLs first. Equivalent to
     ``last(c, ignorenulls=True)`` over
     ``Window.partitionBy(*by).orderBy(*order).rowsBetween(unboundedPreceding, 0)``.
-    Each slice fills locally; its first rows then take the last value of the
-    nearest earlier slice of the same group that has one.
+    Only rows with a NULL are filled. The other rows are returned straight from
+    their slice and lend the window their values, not their further columns. Each
+    group of a slice begins with a row that holds the last values of its nearest
+    earlier slices.
     """
     by = list(by)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     keyed = range_slices(df, [*[F.col(c) for c in by], *order_cols])
-    upto = Window.partitionBy(SLICE, *by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = keyed.select("*", *[F.last(c, ignorenulls=True).over(upto).alias(f"_local_{c}") for c in columns])
+    incomplete = reduce(or_, [F.col(c).isNull() for c in columns])
+    # A row's place in its slice stands for the columns of the order, which are wider.
+    placed = keyed.sortWithinPartitions(*by, *order_cols).select(
+        SLICE,
+        *by,
+        *columns,
+        F.monotonically_increasing_id().alias("_place"),
+        incomplete.alias("_incomplete"),
+        *[F.when(incomplete, F.col(c)).alias(c) for c in df.columns if c not in [*by, *columns]],
+    )
     sort_key = F.struct(*[F.col(c) for c in order])
     tails = keyed.groupBy(SLICE, *by).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), sort_key)).alias(f"_tail_{c}") for c in columns]
     )
     earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = tails.select(
-        SLICE, *by, *[F.last(f"_tail_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in columns]
+        SLICE,
+        *by,
+        *[F.last(f"_tail_{c}", ignorenulls=True).over(earlier).alias(c) for c in columns],
+        F.lit(-1).alias("_place"),
+        F.lit(False).alias("_incomplete"),
+    )
+    upto = Window.partitionBy(SLICE, *by).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    filled = (
+        placed.unionByName(carried, allowMissingColumns=True)
+        .withColumns({c: F.last(c, ignorenulls=True).over(upto) for c in columns})
+        .where("_incomplete")
     )
-    joined = _join_back(local, carried, [SLICE, *by])
-    for c in columns:
-        joined = joined.withColumn(c, F.coalesce(F.col(f"_local_{c}"), F.col(f"_carry_{c}")))
-    return joined.drop(SLICE, *[f"_local_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
+    return keyed.where(~incomplete).select(*df.columns).unionByName(filled.select(*df.columns))
