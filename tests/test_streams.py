@@ -7,6 +7,7 @@ repeat rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir, diff, duckdb_rows, spark_rows
 from webreach.plans import cells, streams, streams_sql
+from webreach.streaming import daily
 
 PARTS = 5
 
@@ -92,6 +94,43 @@ def test_closed_days_hold_the_final_counts_in_any_order(spark, split_log, tmp_pa
     assert spark_rows(nations.select("day", "nation")).keys() == {(row[0], row[1]) for row in expected}
 
 
+def test_counting_reads_back_only_earlier_batches(spark, out, monkeypatch):
+    """Made-up visits with repeats, missing fields and a late row, in two batches."""
+    first, second, later = (dt.datetime(2026, 3, day, 12) for day in (1, 2, 20))
+    site = "http://a.example/"
+    batches = [
+        [
+            (first, "u1", "US", site, first),
+            (first, "u1", "US", site, first),
+            (first, None, "US", site, first),
+            (first, "u2", None, site, first),
+            (first, "u2", "US", None, first),
+            (second, "u2", "US", site, later),
+            (later, "u3", "US", site, later),
+        ],
+        [(first, "u1", "US", site, first), (first, None, "US", site, first), (first, "u4", "US", site, second)],
+    ]
+    read_back = []
+    read = daily.read_day_batches
+
+    def counted(*args, before=None):
+        rows = read(*args, before=before)
+        read_back.append(rows.count() if before is not None else 0)
+        return rows
+
+    monkeypatch.setattr(daily, "read_day_batches", counted)
+    counter = daily.BucketCounter(out, daily.DAILY, ["nation", "host"], daily.host_visits)
+    stored = []
+    for i, rows in enumerate(batches):
+        counter(spark.createDataFrame(rows, "ts timestamp_ntz, uid string, nation string, url string, logged_at timestamp_ntz"), i)
+        stored.append(max(read_back))
+    assert stored == [0, 2]
+    counts = {(row.day.day, row.users) for row in counter.final_counts(spark).collect()}
+    assert counts == {(1, 3), (20, 1)}
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/closed").select("nation", "host", "users").collect()] == [("US", "a.example", 3)]
+    assert spark.read.parquet(f"{out}/late").count() == 1
+
+
 def test_cells_arriving_in_any_order_merge_to_the_action_table(spark, tmp_path):
     folder = data_dir("sf0.01")
     source, cells_dir = spark.read.parquet(f"{folder}/action_cells.parquet"), tmp_path / "action_cells.parquet"

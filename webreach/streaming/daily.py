stream_daily_host_users: read each batch's visits back only from memory

Symptom: stream_daily_host_users read 6.16 million rows for a log of 2.25 million.
Evidence: Each batch stored its new visits and read them from storage again to count the days it closed. Three more passes over the batch looked for its days, its buckets and its latest arrival.
Fix: Closing days counts the batch's new visits from the cache and reads back only what earlier batches stored. One pass finds days, buckets and latest arrival. New visits are found by one grouping with the stored ones instead of a distinct and a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 919 -> 894 s, shuffle 2.88 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 6.73 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3012 -> 3003 s, shuffle 17.11 -> 12.52 GB, spill 0.00 -> 0.00 GB, read 59.70 -> 38.99 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 840 -> 925 s, shuffle 2.64 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 6.37 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -7,8 +7,8 @@ depend on arrival order or batching.
 
 State is the store of distinct visits per bucket, ``(bucket, keys..., uid)``,
 laid out by day first and written once per micro-batch. Each batch adds only the
-visits that no earlier batch stored, found by an anti-join against the stored
-days that the batch touches. Accepted rows of a batch lie within L (plus one
+visits that no earlier batch stored, found by grouping them with the stored
+visits of the days that the batch touches. Accepted rows of a batch lie within L (plus one
 bucket) of their arrival, so the state read per batch is bounded by the
 lateness rather than by the history. A bucket closes once the highest arrival
 time seen passes its end plus L; its counts are then written, and written anew
@@ -19,6 +19,7 @@ instead of the visits, so state per group stays a few KiB.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -139,51 +140,64 @@ class BucketCounter:
             accepted, late = self.split(batch)
             write_batch(late.select(*ACTION_COLUMNS, self.label), self.folder("late"), batch_id)
             accepted = accepted.withColumn("_day", F.to_date(self.bucketing.start(F.col(self.label))))
-            days = [r[0] for r in accepted.select("_day").distinct().collect()]
+            buckets, days, latest = self._arrivals(batch)
             visits = self.to_visits(accepted)
             if self.approximate:
                 new = visits.groupBy(self.label, *self.keys, "_day").agg(
                     F.hll_sketch_agg("uid", LG_K).alias("sketch")
                 )
             else:
-                distinct = visits.select(self.label, *self.keys, "uid", "_day").distinct().persist()
-                new = self._unseen(spark, distinct, days, batch_id)
+                new = self._unseen(spark, visits, days, batch_id)
+            new = new.persist()
             write_day_batch(new, self.folder("state"), batch_id, "_day")
-            if not self.approximate:
-                distinct.unpersist()
-            self._record_buckets(spark, accepted, batch_id)
-            previous, high = self._progress(spark, batch, batch_id)
-            self._close_buckets(spark, batch_id, days, previous, high)
+            self._record_buckets(spark, buckets, batch_id)
+            previous, high = self._progress(spark, latest, batch_id)
+            self._close_buckets(spark, batch_id, new, days, previous, high)
+            new.unpersist()
         finally:
             batch.unpersist()
 
-    def _unseen(self, spark, distinct: DataFrame, days: list, batch_id: int) -> DataFrame:
-        """Visits of this batch, which fall on ``days``, that no earlier batch stored."""
+    def _arrivals(self, batch: DataFrame) -> tuple[list, list, dt.datetime | None]:
+        """The buckets with accepted rows and their closing times, the days of these buckets, and the highest arrival time.
+
+        One pass over the batch finds them all. A bucket has accepted rows if its first arrival is in time.
+        """
+        label = F.col(self.label)
+        arrivals = (
+            batch.groupBy(self.bucketing.label(F.col("ts")).alias(self.label))
+            .agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
+            .withColumn("close", _close(self.bucketing, label, self.lateness_seconds))
+        )
+        met = F.when(F.col("first") < F.col("close"), F.struct(label, "close", F.to_date(self.bucketing.start(label))))
+        rows = arrivals.select(met, "last").collect()
+        buckets = [tuple(bucket) for bucket, _ in rows if bucket is not None]
+        latest = max((last for _, last in rows if last is not None), default=None)
+        return [(name, close) for name, close, _ in buckets], sorted({day for _, _, day in buckets}), latest
+
+    def _unseen(self, spark, visits: DataFrame, days: list, batch_id: int) -> DataFrame:
+        """Distinct visits of this batch, which fall on ``days``, that no earlier batch stored."""
         prior = read_day_batches(spark, self.folder("state"), self.state_schema(), "_day", days, before=batch_id)
-        cols = [self.label, *self.keys, "uid"]
-        cond = [distinct[c].eqNullSafe(prior[c]) for c in cols]
-        return distinct.join(prior, cond, "left_anti")
+        cols = [self.label, *self.keys, "uid", "_day"]
+        both = visits.select(*cols, F.lit(False).alias("_stored")).unionByName(
+            prior.select(*cols, F.lit(True).alias("_stored"))
+        )
+        return both.groupBy(*cols).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
 
     def _bucket_schema(self) -> T.StructType:
         return T.StructType(self._key_schema()[:1] + [T.StructField("close", T.TimestampNTZType())])
 
-    def _record_buckets(self, spark, accepted: DataFrame, batch_id: int) -> None:
+    def _record_buckets(self, spark, buckets: list, batch_id: int) -> None:
         """Store the closing time of each bucket seen for the first time.
 
         Only batches that meet a new bucket write a record, so the table grows
         with the number of buckets (days or hours), not with the number of batches.
         """
         known = read_batches(spark, self.folder("buckets"), self._bucket_schema(), before=batch_id).select(self.label)
-        seen = accepted.select(self.label).distinct()
-        fresh = (
-            seen.join(known, self.label, "left_anti")
-            .withColumn("close", _close(self.bucketing, F.col(self.label), self.lateness_seconds))
-            .collect()
-        )
+        fresh = spark.createDataFrame(buckets, self._bucket_schema()).join(known, self.label, "left_anti").collect()
         if fresh:
             write_batch(spark.createDataFrame(fresh, self._bucket_schema()), self.folder("buckets"), batch_id)
 
-    def _progress(self, spark, batch: DataFrame, batch_id: int):
+    def _progress(self, spark, latest: dt.datetime | None, batch_id: int):
         """The highest arrival times seen before and up to this batch, stored as a running maximum.
 
         Each batch stores the maximum so far, so a batch reads only the record
@@ -195,16 +209,16 @@ class BucketCounter:
         if record is None:
             record = read_batches(spark, folder, schema, before=batch_id).agg(F.max("high")).first()
         previous = record[0]
-        current = batch.agg(F.max("logged_at")).first()[0]
-        high = max((v for v in (previous, current) if v is not None), default=None)
+        high = max((v for v in (previous, latest) if v is not None), default=None)
         write_batch(spark.createDataFrame([(high,)], schema), folder, batch_id)
         return previous, high
 
-    def _close_buckets(self, spark, batch_id: int, touched: list, previous, high) -> None:
+    def _close_buckets(self, spark, batch_id: int, new: DataFrame, touched: list, previous, high) -> None:
         """Write the counts of the days with a bucket that this batch closes or adds to after its close.
 
         A day's output replaces the one written before, so it equals the final
-        counts whatever the order in which rows arrive.
+        counts whatever the order in which rows arrive. ``new`` is what this batch
+        stored; only what earlier batches stored is read back.
         """
         if high is None:
             return
@@ -215,7 +229,8 @@ class BucketCounter:
         days = [r[0] for r in due.select(day).distinct().collect()]
         if not days:
             return
-        state = read_day_batches(spark, self.folder("state"), self.state_schema(), "_day", days, before=batch_id + 1)
+        earlier = read_day_batches(spark, self.folder("state"), self.state_schema(), "_day", days, before=batch_id)
+        state = earlier.unionByName(new.where(F.col("_day").isin(days)))
         closed = _close(self.bucketing, F.col(self.label), self.lateness_seconds) <= ntz_literal(high)
         counts = self.counts(state.where(closed)).withColumn("_day", day).persist()
         replace_days(counts, self.folder("closed"))
