stream_daily_host_users: keep new visits cached until their days are counted

Symptom: With several batches, stream_daily_host_users searched for each batch's new visits twice and shuffled 338 MB.
Evidence: Spark drops cached rows that were read from a table once that table is written. The new visits were stored before their days were counted, so they were computed again.
Fix: The new visits are stored last, after the closed days are counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 919 -> 894 s, shuffle 2.88 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 6.73 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3012 -> 3003 s, shuffle 17.11 -> 12.52 GB, spill 0.00 -> 0.00 GB, read 59.70 -> 38.99 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 840 -> 925 s, shuffle 2.64 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 6.37 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -149,10 +149,11 @@ class BucketCounter:
             else:
                 new = self._unseen(spark, visits, days, batch_id)
             new = new.persist()
-            write_day_batch(new, self.folder("state"), batch_id, "_day")
             self._record_buckets(spark, buckets, batch_id)
             previous, high = self._progress(spark, latest, batch_id)
             self._close_buckets(spark, batch_id, new, days, previous, high)
+            # Last, as Spark drops cached rows that were read from a table once that table is written.
+            write_day_batch(new, self.folder("state"), batch_id, "_day")
             new.unpersist()
         finally:
             batch.unpersist()
