@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir, diff, duckdb_rows, spark_rows
 from webreach.plans import cells, streams, streams_sql
-from webreach.streaming import daily
+from webreach.streaming import daily, ingest
 
 PARTS = 5
 
@@ -131,6 +131,35 @@ def test_counting_reads_back_only_earlier_batches(spark, out, monkeypatch):
     assert spark.read.parquet(f"{out}/late").count() == 1
 
 
+def test_ingestion_looks_for_stored_copies_once(spark, out, monkeypatch):
+    """Made-up visits; rows of the second batch repeat stored ones, with missing fields too."""
+    noon, site = dt.datetime(2026, 3, 1, 12), "http://a.example/"
+    good, no_nation, no_url = (noon, "u1", "US", site, noon), (noon, "u1", None, site, noon), (noon, "u1", "US", None, noon)
+    new = (noon, "u2", "US", site, noon)
+    plans = []
+    write = ingest.write_day_batch
+
+    def planned(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(ingest, "write_day_batch", planned)
+    handler = ingest.IngestBatch(f"{out}/clean", f"{out}/quarantine")
+    for i, rows in enumerate([[good, good, no_nation, no_url], [good, no_nation, no_url, new, new]]):
+        handler(spark.createDataFrame(rows, ingest.ACTION_SCHEMA), i)
+    # A write whose plan reads the stored rows would search them again after the write before it.
+    assert len(plans) == 4 and not any("FileScan" in plan for plan in plans)
+    assert spark_rows(ingest.clean_table(spark, handler.clean)) == {good: 1, new: 1}
+    assert spark_rows(ingest.quarantine_table(spark, handler.quarantine)) == {
+        (*no_nation, "null_nation"): 1,
+        (*no_url, "null_url"): 1,
+        (*good, "repeat"): 2,
+        (*no_nation, "repeat"): 1,
+        (*no_url, "repeat"): 1,
+        (*new, "repeat"): 1,
+    }
+
+
 def test_cells_arriving_in_any_order_merge_to_the_action_table(spark, tmp_path):
     folder = data_dir("sf0.01")
     source, cells_dir = spark.read.parquet(f"{folder}/action_cells.parquet"), tmp_path / "action_cells.parquet"

@@ -6,8 +6,8 @@ nation, a URL and a readable host; every further copy, in this batch or
 seen in an earlier one, is a ``repeat``. Valid rows are appended to the clean
 table, all others to the quarantine with their reason.
 
-"Seen in an earlier batch" is an anti-join against the first copies already
-stored (clean rows and non-repeat rejects). Both tables are laid out by the
+Rows seen in an earlier batch are found by grouping the batch together with the
+first copies already stored (clean rows and non-repeat rejects). Both tables are laid out by the
 UTC day of ``ts`` first, and only the folders of the days present in the
 batch are listed and read.
 Outputs are written per batch id, so a batch re-run after a stop replaces
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from webreach.functions.hosts import url_host
 from webreach.operators.quality import reject_reason
+from webreach.session import shared_dir
 from webreach.sources.actions import ACTION_COLUMNS
 from webreach.streaming.common import read_day_batches, write_day_batch
 
@@ -60,10 +61,12 @@ class IngestBatch:
         )
         try:
             days = [r[0] for r in rows.select("day").distinct().collect()]
-            keepers = rows.groupBy(*ACTION_COLUMNS).agg(F.min("_rid").alias("_rid"))
-            earlier = self.first_copies(spark, batch_id, days)
-            cond = [keepers[c].eqNullSafe(earlier[c]) for c in ACTION_COLUMNS]
-            new_keepers = keepers.join(earlier, cond, "left_anti").select("_rid", F.lit(True).alias("_first"))
+            # Stored copies get an id below all others, so a row seen before keeps none of this batch.
+            earlier = self.first_copies(spark, batch_id, days).withColumn("_rid", F.lit(-1))
+            keepers = rows.drop("day").unionByName(earlier).groupBy(*ACTION_COLUMNS).agg(F.min("_rid").alias("_rid"))
+            # Written out, as Spark drops cached rows that were read from a table once that table is written.
+            shared_dir(spark)
+            new_keepers = keepers.where(F.col("_rid") >= 0).select("_rid", F.lit(True).alias("_first")).checkpoint()
             labelled = rows.join(new_keepers, "_rid", "left").select(
                 *ACTION_COLUMNS,
                 "day",
